@@ -21,6 +21,7 @@ from vantage.operators.cleaning import calendar_features, convert_currency, dedu
 from vantage.operators.experiments import covariate_shares
 from vantage.operators.metrics import report_rows, top_k
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles, mann_whitney
+from vantage.session import fresh_dir
 from vantage.sources.tables import read_table
 
 CURRENCIES = ["rub", "kzt"]
@@ -252,9 +253,15 @@ def ticket_device_balance(spark: SparkSession, root: str, prepared: DataFrame |
                             fill_missing=True)
 
 
-def ticket_seasonality(spark: SparkSession, root: str) -> DataFrame:
-    """The whole seasonal ticket report as long rows (report, key, metric, value)."""
-    p = prepared_orders(spark, root)
+def ticket_seasonality(spark: SparkSession, root: str, prepared_path: str | None = None) -> DataFrame:
+    """The whole seasonal ticket report as long rows (report, key, metric, value).
+
+    The prepared order table is written once (below the checkpoint folder
+    unless a path is given) and every section reads the stored copy, so the
+    cleaning runs once and the report's lineage starts at that table.
+    """
+    path = prepared_path or f"{fresh_dir(spark, 'prepared_orders')}/table"
+    p = run_ticket_preparation(spark, root, path)["prepared"]
     parts = [
         report_rows(monthly_ticket_volume(spark, root, p), "monthly_volume", ["month", "month_name"], ["orders"]),
         report_rows(season_segment_mix(spark, root, p), "season_mix", ["dimension", "segment"], SEASONS),
