@@ -11,7 +11,11 @@ from vantage.operators import metrics as M
 from vantage.operators.quality import null_profile as _null_profile
 from vantage.sources.tables import read_table
 
-ORDER = F.col("event") == "order"
+
+
+def _order():
+    """Rows that are orders."""
+    return F.col("event") == "order"
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -20,17 +24,17 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ordering users per day."""
-    return M.daily_active_users(_log(spark, root), "user_id", "log_date", ORDER)
+    return M.daily_active_users(_log(spark, root), "user_id", "log_date", _order())
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Daily ordering users estimated with HyperLogLog++ (about 1% standard error)."""
-    return M.approx_daily_active_users(_log(spark, root), "user_id", "log_date", ORDER)
+    return M.approx_daily_active_users(_log(spark, root), "user_id", "log_date", _order())
 
 
 def daily_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Daily visitors, ordering visitors and conversion rate."""
-    return M.daily_conversion(_log(spark, root), "user_id", "log_date", ORDER)
+    return M.daily_conversion(_log(spark, root), "user_id", "log_date", _order())
 
 
 def monthly_order_value(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +71,8 @@ def delivery_log_validation(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking basic consistency rules of the delivery log."""
     rules = {
         "log_before_first_visit": F.col("log_date") < F.col("first_date"),
-        "order_without_id": ORDER & F.col("order_id").isNull(),
-        "order_without_revenue": ORDER & F.col("revenue").isNull(),
+        "order_without_id": _order() & F.col("order_id").isNull(),
+        "order_without_revenue": _order() & F.col("revenue").isNull(),
         "revenue_outside_order": (F.col("event") != "order") & F.col("revenue").isNotNull(),
     }
     return M.rule_counts(_log(spark, root), rules, repeated_rows=True)

@@ -12,7 +12,7 @@ from vantage.sources.tables import SCHEMAS
 SHOP_EVENTS = ["registration", "login", "product_page", "product_cart", "purchase"]
 
 
-def read_raw(spark: SparkSession, paths: str | list[str], schema: StructType, fmt: str = "parquet",
+def read_raw(spark: SparkSession, paths: str | list[str], schema: StructType | str, fmt: str = "parquet",
              **options) -> DataFrame:
     """Read raw files with a declared schema (CSV with a header, Parquet or JSON)."""
     reader = spark.read.schema(schema).options(**options)

@@ -9,7 +9,6 @@ push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 # Column lists of the stored tables, in file order.
 _DDL = {
@@ -48,7 +47,8 @@ _DDL = {
     "region": "r_regionkey INT, r_name STRING",
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+# Readers accept these DDL strings directly as schemas.
+SCHEMAS: dict[str, str] = dict(_DDL)
 
 
 def table_path(root: str, name: str) -> str:
