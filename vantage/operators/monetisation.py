@@ -89,15 +89,16 @@ def frequency_tiers(players: DataFrame, purchases: DataFrame, min_purchases: int
     """Split frequent buyers into ``n`` equal tiers by mean days between purchases.
 
     The mean gap between consecutive purchase days telescopes to
-    ``(last day - first day) / (purchases - 1)``, so no per-player window is
-    needed.  Ties are broken by the player key; earlier tiers take the
+    ``(last day - first day) / (dated purchases - 1)``, so no per-player
+    window is needed (an undated purchase has no gap).  Ties are broken by the player key; earlier tiers take the
     remainder, as SQL NTILE does.
     """
     known = purchases.where(F.col("amount") > 0).join(players.select("player"), "player", "left_semi")
     per = (known.groupBy("player")
-           .agg(F.count("*").alias("purchases"), F.min("day").alias("_first"), F.max("day").alias("_last"))
+           .agg(F.count("*").alias("purchases"), F.count("day").alias("_dated"),
+                F.min("day").alias("_first"), F.max("day").alias("_last"))
            .where(F.col("purchases") >= min_purchases)
-           .withColumn("avg_gap", F.round(F.datediff("_last", "_first") / (F.col("purchases") - 1), 2)))
+           .withColumn("avg_gap", F.round(F.try_divide(F.datediff("_last", "_first"), F.col("_dated") - 1), 2)))
     ranked = global_row_number(per, ["avg_gap", "player"], "_pos")
     total = per.select(F.count("*")).scalar()
     tiered = ranked.withColumn("tier", ntile_of(F.col("_pos"), total, n)).join(
