@@ -8,11 +8,10 @@ from vantage.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "vantage-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="vantage-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    # Tests run without a cluster setting, so they name their own checkpoint folder.
+    path = tempfile.mkdtemp(prefix="vantage-tests-")
+    session = build_session("local[4]", "vantage-tests", shuffle_partitions=8,
+                            extra_conf={"spark.checkpoint.dir": path})
     yield session
 
 
