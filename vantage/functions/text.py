@@ -7,9 +7,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode-aware white space at either end of a value (tabs and newlines too,
-# which Spark's trim leaves in place).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space of any kind at either end of a value: Java's horizontal (\h)
+# and vertical (\v) classes cover tabs, newlines and the Unicode spaces that
+# Spark's trim leaves in place, without the slow Unicode-class regex mode.
+_EDGE_SPACE = r"^[\h\v]+|[\h\v]+$"
 
 
 def strip_text(col: Column | str) -> Column:

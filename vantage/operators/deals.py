@@ -60,7 +60,7 @@ def iqr_price_outliers(acquisitions: DataFrame, price: str = "price_amount") ->
     """Acquisitions above the upper IQR fence; the lower fence is floored at 0."""
     q = linear_quantiles(acquisitions, price, [0.25, 0.75], (), ["q1", "q3"])
     upper = q.select(F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).scalar()
-    return acquisitions.where(F.col(price) > upper).withColumn("upper_fence", upper)
+    return acquisitions.withColumn("upper_fence", upper).where(F.col(price) > F.col("upper_fence"))
 
 
 def category_price_spread(df: DataFrame, category: str, price: str, k: int = 7) -> DataFrame:

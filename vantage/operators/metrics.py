@@ -80,10 +80,11 @@ def top_items_of_top_entities(lines: DataFrame, entity: str, item: str, order: s
 
 def new_users(log: DataFrame, user: str, first_day: str, day: str, horizon: int) -> DataFrame:
     """Users whose first day lies in [first log day, last log day - horizon]: one row per user."""
-    lo = log.select(F.min(day)).scalar()
-    hi = log.select(F.max(day)).scalar()
-    firsts = log.groupBy(user).agg(F.min(first_day).alias("first_day"))
-    return firsts.where((F.col("first_day") >= lo) & (F.col("first_day") <= F.date_sub(hi, horizon)))
+    bounds = log.select(F.struct(F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()
+    firsts = log.groupBy(user).agg(F.min(first_day).alias("first_day")).withColumn("_b", bounds)
+    return (firsts.where((F.col("first_day") >= F.col("_b.lo"))
+                         & (F.col("first_day") <= F.date_sub(F.col("_b.hi"), horizon)))
+            .drop("_b"))
 
 
 def retained_user_days(log: DataFrame, user: str, first_day: str, day: str, horizon: int) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vantage.operators.quantiles import discrete_percentile, global_row_number, ntile_of
+from vantage.operators.quantiles import discrete_percentile, equal_tiles
 
 
 def payer_share(players: DataFrame, segment: str = "race") -> DataFrame:
@@ -99,9 +99,7 @@ def frequency_tiers(players: DataFrame, purchases: DataFrame, min_purchases: int
                 F.min("day").alias("_first"), F.max("day").alias("_last"))
            .where(F.col("purchases") >= min_purchases)
            .withColumn("avg_gap", F.round(F.try_divide(F.datediff("_last", "_first"), F.col("_dated") - 1), 2)))
-    ranked = global_row_number(per, ["avg_gap", "player"], "_pos")
-    total = per.select(F.count("*")).scalar()
-    tiered = ranked.withColumn("tier", ntile_of(F.col("_pos"), total, n)).join(
+    tiered = equal_tiles(per, ["avg_gap", "player"], n, "tier").join(
         players.select("player", "payer"), "player")
     return (tiered.groupBy("tier")
             .agg(F.count("*").alias("players"), F.count_if(F.col("payer")).alias("payers"),

@@ -9,19 +9,18 @@ row into one task, which an unpartitioned window would do.  ``prefix_totals``
 instead cuts the ordering key into equal-depth buckets from approximate
 quantiles, takes running totals inside each bucket (a window partitioned by
 bucket) and adds the totals of all earlier buckets, which form a table of at
-most ``buckets`` rows.
+most ``buckets + 1`` rows.  Everything stays in one lazy plan.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.stats import normal_sf
+from vantage.session import materialize
 
 
 def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
@@ -55,36 +54,29 @@ def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequenc
                .select(*by, "q", "rows", F.col("value").cast("double").alias("value")))
 
 
-def _splits(df: DataFrame, col: str, buckets: int, accuracy: int) -> list[float]:
-    """Equal-depth cut points of ``col`` as Bucketizer splits.
-
-    Only the ``buckets - 1`` approximate cut points travel to the driver.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.where(F.col(col).isNotNull()).select(
-        F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("c")).first()
-    cuts = sorted({float(x) for x in (row["c"] or []) if x is not None and not math.isnan(x)})
-    return [-math.inf] + cuts + [math.inf]
-
-
 def prefix_totals(df: DataFrame, order_by: Sequence[str], weights: Sequence[str],
                   buckets: int = 256, accuracy: int = 10000) -> DataFrame:
     """Add ``<w>_before``: the total of each weight over all rows ordered before this one.
 
     Rows are ordered by ``order_by`` ascending with nulls last; the first
     column must be numeric, and ``order_by`` should identify a row (ties share
-    no position).  Work is split into equal-depth buckets of the first column,
-    so no task handles the whole table.
+    no position).  The first column is cut into ``buckets`` equal-depth
+    buckets at approximate quantiles (a one-row scalar subquery); a row's
+    bucket is the number of cut points at or below its value, so equal values
+    share a bucket and buckets follow the order.  Running totals are taken
+    within each bucket (a window partitioned by bucket) and the totals of all
+    earlier buckets (a table of at most ``buckets + 1`` rows) are added, so no
+    task orders the whole input.  The input, already reduced to one row per
+    value or entity, is stored once: the cut points, the bucket totals and the
+    running totals all read it.
     """
-    primary = order_by[0]
-    splits = _splits(df, primary, buckets, accuracy)
-    null_bucket = float(len(splits))
-    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bk", handleInvalid="keep")
-    keyed = df.withColumn("_key", F.coalesce(F.col(primary).cast("double"), F.lit(0.0)))
-    bucketed = (bucketizer.transform(keyed)
-                .withColumn("_b", F.when(F.col(primary).isNull(), F.lit(null_bucket)).otherwise(F.col("_bk")))
-                .drop("_key", "_bk"))
-    # At most buckets + 1 rows: a proven bound, so broadcasting it is safe.
+    df = materialize(df, "ranked")
+    primary = F.col(order_by[0]).cast("double")
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.select(F.percentile_approx(primary, probs, accuracy).alias("_c")).scalar()
+    bucket = F.when(primary.isNull(), F.lit(buckets)).otherwise(
+        F.size(F.filter(F.col("_cuts"), lambda c: c <= primary)))
+    bucketed = df.withColumn("_cuts", cuts).withColumn("_b", bucket).drop("_cuts")
     totals = bucketed.groupBy("_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{w}").over(earlier), F.lit(0)).alias(f"_o_{w}")
@@ -92,6 +84,7 @@ def prefix_totals(df: DataFrame, order_by: Sequence[str], weights: Sequence[str]
     within = (Window.partitionBy("_b")
               .orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
               .rowsBetween(Window.unboundedPreceding, -1))
+    # At most buckets + 1 rows: a proven bound, so broadcasting it is safe.
     out = bucketed.join(F.broadcast(offsets), "_b")
     for w in weights:
         out = out.withColumn(f"{w}_before",
@@ -106,6 +99,14 @@ def global_row_number(df: DataFrame, order_by: Sequence[str], name: str = "row_n
     return out.withColumn(name, F.col("_one_before") + 1).drop("_one", "_one_before")
 
 
+def equal_tiles(df: DataFrame, order_by: Sequence[str], n: int, name: str = "tile",
+                buckets: int = 256) -> DataFrame:
+    """SQL ``NTILE(n)`` over the whole table ordered by ``order_by`` (nulls last), without a global sort task."""
+    ranked = global_row_number(df, order_by, "_pos", buckets)
+    ranked = ranked.withColumn("_total", ranked.select(F.count("*")).scalar())
+    return ranked.withColumn(name, ntile_of(F.col("_pos"), F.col("_total"), n)).drop("_pos", "_total")
+
+
 def ntile_of(position: Column, total: Column, n: int) -> Column:
     """SQL ``NTILE(n)`` from a 1-based position: earlier tiles take the remainder."""
     q = F.floor(total / n)

@@ -9,6 +9,7 @@ from vantage.operators import experiments as X
 from vantage.operators.cleaning import impute_group_mean, trim_upper_quantile
 from vantage.operators.metrics import top_k
 from vantage.operators.quantiles import mann_whitney
+from vantage.session import materialize
 from vantage.sources.tables import read_table
 
 GOOD_PAGES = 4
@@ -87,8 +88,9 @@ def experiment_duration(spark: SparkSession, root: str) -> DataFrame:
     daily_users = (_sessions(spark, root).where(F.col("test_group").isNull())
                    .groupBy("session_date").agg(F.count_distinct("user_id").alias("_u")))
     return (daily_users.agg(F.ceil(F.avg("_u")).cast("bigint").alias("avg_daily_users"))
-            .select(n_raw.alias("n_raw"), "avg_daily_users",
-                    F.ceil(2 * n_raw / F.col("avg_daily_users")).cast("bigint").alias("days")))
+            .withColumn("n_raw", n_raw)
+            .select("n_raw", "avg_daily_users",
+                    F.ceil(2 * F.col("n_raw") / F.col("avg_daily_users")).cast("bigint").alias("days")))
 
 
 def daily_volume_check(spark: SparkSession, root: str) -> DataFrame:
@@ -136,6 +138,7 @@ def two_group_usage_comparison(spark: SparkSession, root: str, first: str = "EU"
                      F.count_distinct("region").alias("_regions"), F.max("region").alias("region")))
     users = per_user.where((F.col("_regions") == 1) & (F.col("_with_region") == F.col("_rows"))
                            & F.col("region").isin(first, second)).select("user_id", "region", "pages")
+    users = materialize(users)
     trimmed = trim_upper_quantile(users, "pages", 0.99, ["region"])
     w = X.welch_test(X.arm_moments(trimmed, "region", "pages", (first, second)), "greater")
     welch = w.select(F.lit("welch").alias("test"), F.col("n_a").alias("n1"), F.col("n_b").alias("n2"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vantage.operators import monetisation as G
 from vantage.operators.metrics import report_rows
+from vantage.session import materialize
 from vantage.sources.tables import read_table
 
 PAYER_BALANCE = 5000.0
@@ -71,19 +72,24 @@ def purchase_frequency_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_monetisation(spark: SparkSession, root: str) -> DataFrame:
-    """The whole purchase report as long rows (report, key, metric, value)."""
+    """The whole purchase report as long rows (report, key, metric, value).
+
+    The purchase table (line items joined to their orders) is stored once and
+    every section reads it.
+    """
+    pl, pu = players(spark, root), materialize(purchases(spark, root))
     parts = [
-        report_rows(payer_share(spark, root), "payer_share", ["scope", "race"], ["players", "payers", "payer_share"]),
-        report_rows(purchase_amount_summary(spark, root), "amount_summary", [],
+        report_rows(G.payer_share(pl), "payer_share", ["scope", "race"], ["players", "payers", "payer_share"]),
+        report_rows(G.amount_summary(pu), "amount_summary", [],
                     ["purchases", "total", "min", "max", "mean", "median", "std", "zero_purchases", "zero_share"]),
-        report_rows(payer_purchase_activity(spark, root), "payer_activity", ["payer"],
+        report_rows(G.payer_activity(pl, pu), "payer_activity", ["payer"],
                     ["players", "avg_purchases", "avg_amount"]),
-        report_rows(item_popularity(spark, root), "item_popularity", ["item"],
+        report_rows(G.item_popularity(pl, pu, items(spark, root)), "item_popularity", ["item"],
                     ["purchases", "buyers", "item_share", "user_share"]),
-        report_rows(segment_purchase_funnel(spark, root), "segment_funnel", ["race"],
+        report_rows(G.segment_funnel(pl, pu), "segment_funnel", ["race"],
                     ["players", "buyers", "paying_buyers", "purchases", "total_amount", "buy_share", "pay_share",
                      "purchases_per_buyer", "amount_per_purchase", "amount_per_buyer"]),
-        report_rows(purchase_frequency_tiers(spark, root), "frequency_tiers", ["tier"],
+        report_rows(G.frequency_tiers(pl, pu, 25, 3), "frequency_tiers", ["tier"],
                     ["players", "payers", "payer_share", "avg_purchases", "avg_gap"]),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -74,8 +74,9 @@ def approx_heavy_user_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p99 of events per user and the exact number of users above it."""
     counts = _events(spark, root).groupBy("user_id").agg(F.count("*").alias("events"))
     cutoff = approx_quantiles(counts, "events", [0.99], accuracy=10000).select("value").scalar()
-    return counts.agg(F.count("*").alias("users"), F.count_if(F.col("events") > cutoff).alias("heavy_users")) \
-        .select("users", cutoff.cast("double").alias("cutoff"), "heavy_users")
+    return (counts.withColumn("_cut", cutoff)
+            .agg(F.count("*").alias("users"), F.first("_cut").cast("double").alias("cutoff"),
+                 F.count_if(F.col("events") > F.col("_cut")).alias("heavy_users")))
 
 
 def _readout_inputs(spark: SparkSession, root: str):

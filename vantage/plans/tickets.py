@@ -21,7 +21,7 @@ from vantage.operators.cleaning import calendar_features, convert_currency, dedu
 from vantage.operators.experiments import covariate_shares
 from vantage.operators.metrics import report_rows, top_k
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles, mann_whitney
-from vantage.session import fresh_dir
+from vantage.session import fresh_dir, materialize
 from vantage.sources.tables import read_table
 
 CURRENCIES = ["rub", "kzt"]
@@ -234,6 +234,7 @@ def device_orders_test(spark: SparkSession, root: str, prepared: DataFrame | Non
                   F.avg("days_since_prev").alias("mean_days_between"))
              .where(F.col("device_type_canonical").isin("mobile", "desktop"))
              .withColumn("_mobile", F.col("device_type_canonical") == "mobile"))
+    users = materialize(users)
     rows = []
     for metric in ("orders_per_user", "mean_days_between"):
         t = mann_whitney(users.where(F.col(metric).isNotNull()), metric, "_mobile", "greater")

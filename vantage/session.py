@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing of
 # shuffle partitions, skew-join splitting, broadcast conversion from measured
@@ -59,3 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and continue from the stored copy.
+
+    Used for intermediates that several later steps read (per-user tables
+    feeding rank tests, joined fact tables feeding several reports), so the
+    work upstream runs once and lineage stays short if executors are lost.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

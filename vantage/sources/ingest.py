@@ -41,8 +41,10 @@ def ingest_shop_events(spark: SparkSession, paths: str | list[str], out_path: st
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out_path))
     product = F.col("event_name").isin(SHOP_EVENTS)
     written = spark.read.parquet(out_path).select(F.count("*")).scalar()
-    return raw.agg(F.count("*").alias("raw_rows"), F.count_if(~product).alias("marker_rows"),
-                   (F.count_if(product) - written).alias("repeated_rows")).withColumn("written_rows", written)
+    counts = raw.agg(F.count("*").alias("raw_rows"), F.count_if(~product).alias("marker_rows"),
+                     F.count_if(product).alias("_product")).withColumn("written_rows", written)
+    return counts.select("raw_rows", "marker_rows", (F.col("_product") - F.col("written_rows")).alias("repeated_rows"),
+                         "written_rows")
 
 
 def merge_by_key(existing: DataFrame | None, extract: DataFrame, key: str) -> DataFrame:
