@@ -21,6 +21,7 @@ from vantage.operators.cleaning import calendar_features, convert_currency, dedu
 from vantage.operators.experiments import covariate_shares
 from vantage.operators.metrics import report_rows, top_k
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles, mann_whitney
+from vantage.operators.sequence import previous_in_order
 from vantage.session import fresh_dir, materialize
 from vantage.sources.tables import read_table
 
@@ -343,12 +344,14 @@ def approx_revenue_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recomputed_order_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Days since each buyer's previous order recomputed from order times, against the given gap."""
-    o = _orders(spark, root)
-    w = Window.partitionBy("user_id").orderBy("created_ts_msk", "order_id")
-    prev = (o.select("order_id", "user_id", "created_ts_msk", "days_since_prev",
-                     F.lag("order_id").over(w).alias("prev_order_id"),
-                     F.lag("created_ts_msk").over(w).alias("prev_ts")))
+    """Days since each buyer's previous order recomputed from order times, against the given gap.
+
+    The previous order is found with balanced range slices rather than one
+    window per buyer, so a very active account does not become one task.
+    """
+    o = _orders(spark, root).select("order_id", "user_id", "created_ts_msk", "days_since_prev")
+    prev = previous_in_order(o, "user_id", ["created_ts_msk", "order_id"], ["order_id", "created_ts_msk"])
+    prev = prev.withColumnRenamed("prev_created_ts_msk", "prev_ts")
     gap = F.floor(F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("created_ts_msk")) / 86400).cast("bigint")
     return prev.select("order_id", "user_id", "prev_order_id", "prev_ts", gap.alias("gap_days"),
                        (gap.cast("double") == F.col("days_since_prev")).alias("matches_given"))
