@@ -49,14 +49,14 @@ def drop_ambiguous_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def trim_upper_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
-                        eligible: Column | None = None) -> DataFrame:
+                        eligible: Column | None = None, method: str = "bracket") -> DataFrame:
     """Keep rows with ``value`` at most its group's linearly interpolated ``q`` quantile.
 
     ``eligible`` restricts both the rows the limit is computed from and the
     rows that are kept.  Rows of a group without a limit are dropped.
     """
     base = df if eligible is None else df.where(eligible)
-    limits = linear_quantiles(base, value, [q], by, ["_limit"])
+    limits = linear_quantiles(base, value, [q], by, ["_limit"], method=method)
     if not by:
         return base.where(F.col(value) <= limits.select("_limit").scalar())
     return base.join(limits, list(by)).where(F.col(value) <= F.col("_limit")).drop("_limit")
@@ -98,5 +98,5 @@ def calendar_features(df: DataFrame, day: str) -> DataFrame:
 def drop_heavy_entities(df: DataFrame, key: str, q: float = 0.99) -> DataFrame:
     """Keys whose row count exceeds the interpolated ``q`` quantile of per-key counts."""
     counts = df.groupBy(key).agg(F.count("*").alias("events"))
-    cutoff = linear_quantiles(counts, "events", [q], (), ["_cut"]).select("_cut").scalar()
+    cutoff = linear_quantiles(counts, "events", [q], (), ["_cut"], method="counts").select("_cut").scalar()
     return counts.where(F.col("events") > cutoff).select(key)

@@ -24,15 +24,73 @@ from vantage.session import materialize
 
 
 def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
-                     names: Sequence[str] | None = None) -> DataFrame:
-    """Linearly interpolated quantiles (NumPy's default) of ``value`` per group.
-
-    Nulls are ignored.  Returns ``by`` columns plus one column per quantile.
+                     names: Sequence[str] | None = None, accuracy: int = 100_000,
+                     method: str = "bracket") -> DataFrame:
+    """Exact linearly interpolated quantiles (NumPy's default) of ``value`` per group.
+
+    Nulls are ignored; null group keys form a group.  Memory stays bounded
+    however large a group is: a first pass sketches each group
+    (``percentile_approx``, rank error at most ``rows / accuracy``) and
+    brackets every target rank with a margin of three times that error; a
+    second pass counts the values below each bracket and keeps only the
+    distinct values inside it, which are ranked exactly.  Groups smaller than
+    ``4 * accuracy`` rows use the whole group as the bracket.  Returns ``by``
+    columns plus one column per quantile.
+
+    ``method="counts"`` uses Spark's ``percentile`` instead, which merges a
+    map of distinct values per group in one task: the cheaper choice when
+    values are few distinct integers (events or pages per user).
     """
+    by = list(by)
+    qs = [float(q) for q in qs]
     names = list(names or [f"q{int(round(q * 100)):02d}" for q in qs])
-    arr = F.percentile(F.col(value).cast("double"), [float(q) for q in qs]).alias("_qs")
-    agg = df.where(F.col(value).isNotNull()).groupBy(*by).agg(arr)
-    return agg.select(*by, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+    if method == "counts":
+        arr = F.percentile(F.col(value).cast("double"), qs).alias("_qs")
+        agg = df.where(F.col(value).isNotNull()).groupBy(*by).agg(arr)
+        return agg.select(*by, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+    if method != "bracket":
+        raise ValueError(method)
+    v = F.col(value).cast("double")
+    base = df.where(F.col(value).isNotNull()).select(*by, v.alias("_v"))
+    eps = 3.0 / accuracy
+    probs = [p for q in qs for p in (max(0.0, q - eps), min(1.0, q + eps))]
+    small = 4 * accuracy
+    sketch = base.groupBy(*by).agg(F.count("*").alias("_n"), F.percentile_approx("_v", probs, accuracy).alias("_s"))
+    edges = [F.when(F.col("_n") >= small, F.col("_s")[j]).alias(f"_e{j}") for j in range(len(probs))]
+    bounds = sketch.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)], "_n", *edges)
+    if by:
+        cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(by)]
+        joined = base.join(bounds, cond)
+    else:
+        row = bounds.select(F.struct(*bounds.columns).alias("_row")).scalar()
+        joined = base.withColumn("_row", row).select("_v", "_row.*")
+    # For every quantile a value is either below its bracket (key null), inside
+    # it (key = value) or above it (dropped); partial aggregation collapses
+    # the below-bracket rows before the shuffle.
+    entries = []
+    for i in range(len(qs)):
+        lo, hi = F.col(f"_e{2 * i}"), F.col(f"_e{2 * i + 1}")
+        inside = lo.isNull() | (F.col("_v") >= lo)
+        keep = hi.isNull() | (F.col("_v") <= hi)
+        entries.append(F.when(keep, F.struct(F.lit(i).alias("_i"), F.when(inside, F.col("_v")).alias("_k"))))
+    emitted = joined.select(*by, "_n", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_e"))
+    counted = emitted.groupBy(*by, "_n", "_e._i", "_e._k").agg(F.count("*").alias("_c"))
+    upto = (Window.partitionBy(*by, "_i").orderBy(F.col("_k").asc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    q_of = F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1)
+    pos = q_of * (F.col("_n") - 1)
+    ranked = (counted.withColumn("_r", F.sum("_c").over(upto))
+              .withColumn("_k0", F.floor(pos)).withColumn("_frac", pos - F.floor(pos)))
+    # _r is the number of values <= _k; the value at 0-based rank j is the
+    # smallest _k with _r >= j + 1.
+    at = ranked.groupBy(*by, "_i").agg(
+        F.min(F.when(F.col("_k").isNotNull() & (F.col("_r") >= F.col("_k0") + 1), F.col("_k"))).alias("_a"),
+        F.min(F.when(F.col("_k").isNotNull() & (F.col("_r") >= F.col("_k0") + 2), F.col("_k"))).alias("_b"),
+        F.first("_frac").alias("_f"))
+    result = F.when(F.col("_f") == 0, F.col("_a")).otherwise(F.col("_a") + F.col("_f") * (F.col("_b") - F.col("_a")))
+    per = at.withColumn("_q", result)
+    return per.groupBy(*by).agg(*[F.first(F.when(F.col("_i") == i, F.col("_q")), ignorenulls=True).alias(n)
+                                  for i, n in enumerate(names)])
 
 
 def discrete_percentile(col: str, q: float) -> Column:

@@ -139,7 +139,7 @@ def two_group_usage_comparison(spark: SparkSession, root: str, first: str = "EU"
     users = per_user.where((F.col("_regions") == 1) & (F.col("_with_region") == F.col("_rows"))
                            & F.col("region").isin(first, second)).select("user_id", "region", "pages")
     users = materialize(users)
-    trimmed = trim_upper_quantile(users, "pages", 0.99, ["region"])
+    trimmed = trim_upper_quantile(users, "pages", 0.99, ["region"], method="counts")
     w = X.welch_test(X.arm_moments(trimmed, "region", "pages", (first, second)), "greater")
     welch = w.select(F.lit("welch").alias("test"), F.col("n_a").alias("n1"), F.col("n_b").alias("n2"),
                      F.col("t").alias("statistic"), "p_value")

@@ -33,7 +33,7 @@ def clean_events(events: DataFrame) -> DataFrame:
 def heavy_users(events: DataFrame, q: float = 0.99) -> DataFrame:
     """Users with more events than the interpolated ``q`` quantile of per-user counts."""
     counts = events.groupBy("user_id").agg(F.count("*").alias("events"))
-    cutoff = linear_quantiles(counts, "events", [q], (), ["_cut"]).select("_cut").scalar()
+    cutoff = linear_quantiles(counts, "events", [q], (), ["_cut"], method="counts").select("_cut").scalar()
     return counts.where(F.col("events") > cutoff).select("user_id")
 
 
