@@ -49,11 +49,12 @@ def covariate_shares(df: DataFrame, arm: str, user: str, covariates: dict[str, C
             .select(arm, "covariate", "value", user).distinct())
     counts = long.groupBy(arm, "covariate", "value").agg(F.count("*").alias("users"))
     if fill_missing:
-        wide = counts.groupBy("covariate", "value").pivot(arm).agg(F.first("users"))
-        arms = [c for c in wide.columns if c not in ("covariate", "value")]
-        counts = (wide.select("covariate", "value", *[F.coalesce(F.col(f"`{a}`"), F.lit(0)).cast("bigint").alias(a)
-                                                      for a in arms])
-                  .unpivot(["covariate", "value"], arms, arm, "users"))
+        # The arms (a handful of experiment groups) as one sorted array, spread
+        # over every (covariate, value) seen, then the observed counts joined on.
+        arms = counts.select(F.array_sort(F.collect_set(arm))).scalar()
+        domain = counts.select("covariate", "value").distinct().withColumn(arm, F.explode(arms))
+        counts = domain.join(counts, [arm, "covariate", "value"], "left") \
+            .withColumn("users", F.coalesce(F.col("users"), F.lit(0)))
     total = F.sum("users").over(Window.partitionBy(arm, "covariate"))
     return counts.select(arm, "covariate", "value", F.col("users").cast("bigint").alias("users"),
                          F.try_divide(100.0 * F.col("users"), total).alias("pct"))

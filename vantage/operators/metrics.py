@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.calendar import month_start
+from vantage.session import materialize
 
 
 def daily_active_users(events: DataFrame, user: str, day: str, active: Column, name: str = "dau") -> DataFrame:
@@ -87,18 +88,24 @@ def new_users(log: DataFrame, user: str, first_day: str, day: str, horizon: int)
             .drop("_b"))
 
 
-def retained_user_days(log: DataFrame, user: str, first_day: str, day: str, horizon: int) -> DataFrame:
+def retained_user_days(log: DataFrame, user: str, first_day: str, day: str, horizon: int,
+                       newcomers: DataFrame | None = None) -> DataFrame:
     """(user, first_day, day_since) for each day 0..horizon on which a new user was active."""
-    newcomers = new_users(log, user, first_day, day, horizon)
+    newcomers = newcomers if newcomers is not None else new_users(log, user, first_day, day, horizon)
     active = log.select(user, day).distinct()
     joined = active.join(newcomers, user).withColumn("day_since", F.datediff(F.col(day), F.col("first_day")))
     return joined.where(F.col("day_since").between(0, horizon)).select(user, "first_day", "day_since")
 
 
 def retention_curve(log: DataFrame, user: str, first_day: str, day: str, horizon: int = 7) -> DataFrame:
-    """Share of new users active exactly ``day_since`` days after their first day."""
-    cohort_size = new_users(log, user, first_day, day, horizon).select(F.count("*")).scalar()
-    retained = retained_user_days(log, user, first_day, day, horizon)
+    """Share of new users active exactly ``day_since`` days after their first day.
+
+    The new users (one row each) are stored once: they give both the
+    denominator and the join partner of the active days.
+    """
+    newcomers = materialize(new_users(log, user, first_day, day, horizon), "newcomers")
+    cohort_size = newcomers.select(F.count("*")).scalar()
+    retained = retained_user_days(log, user, first_day, day, horizon, newcomers)
     return (retained.groupBy(F.col("day_since").cast("int").alias("day_since"))
             .agg(F.count("*").alias("retained_users"))
             .withColumn("retention_rate", F.col("retained_users") / cohort_size))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vantage.operators.quantiles import discrete_percentile, equal_tiles
+from vantage.session import materialize
 
 
 def payer_share(players: DataFrame, segment: str = "race") -> DataFrame:
@@ -56,7 +57,8 @@ def payer_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def item_popularity(players: DataFrame, purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Per item name: positive purchases, buyers and their shares of all purchases and buyers."""
-    known = purchases.where(F.col("amount") > 0).join(players.select("player"), "player", "left_semi")
+    known = materialize(purchases.where(F.col("amount") > 0).join(players.select("player"), "player", "left_semi")
+                        .select("player", "item"), "known_purchases")
     counted = known.join(items, "item")
     all_purchases = counted.select(F.count("*")).scalar()
     all_buyers = known.select(F.count_distinct("player")).scalar()

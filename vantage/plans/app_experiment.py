@@ -70,8 +70,8 @@ def daily_registered_share(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_size_plan(spark: SparkSession, root: str) -> DataFrame:
     """Users per arm to detect a 3% relative lift in session success, overall and per device."""
-    daily = (_history(spark, root).groupBy("session_date", "device")
-             .agg(F.count("*").alias("_n"), F.count_if(_good()).alias("_g")))
+    daily = materialize(_history(spark, root).groupBy("session_date", "device")
+                        .agg(F.count("*").alias("_n"), F.count_if(_good()).alias("_g")), "daily_success")
     overall = daily.groupBy("session_date").agg(F.sum("_n").alias("_n"), F.sum("_g").alias("_g")) \
         .withColumn("segment", F.lit("all"))
     per_day = daily.withColumnRenamed("device", "segment").unionByName(overall)
@@ -103,7 +103,7 @@ def daily_volume_check(spark: SparkSession, root: str) -> DataFrame:
 
 def session_experiment_readout(spark: SparkSession, root: str) -> DataFrame:
     """Successful-session share per arm, lift, sample adequacy and a one-sided pooled z-test."""
-    test = _test(spark, root)
+    test = materialize(_test(spark, root), "test_sessions")
     both = (test.groupBy("user_id").agg(F.count_distinct("test_group").alias("_g"))
             .where(F.col("_g") > 1).select("user_id"))
     kept = test.join(both, "user_id", "left_anti")
@@ -121,7 +121,7 @@ def session_experiment_readout(spark: SparkSession, root: str) -> DataFrame:
 
 def most_active_user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every history session of the user with the most sessions."""
-    hist = _history(spark, root)
+    hist = materialize(_history(spark, root), "history_sessions")
     top = top_k(hist.groupBy("user_id").agg(F.count("*").alias("sessions")), "sessions", ["user_id"], 1)
     # A single user id: broadcasting it is safe.
     return hist.join(F.broadcast(top.select("user_id")), "user_id", "left_semi").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vantage.operators import experiments as X
 from vantage.operators import quality as Q
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles
+from vantage.session import materialize
 from vantage.sources.tables import read_table
 
 # Product events of the shop; anything else (campaign markers) is dropped.
@@ -80,8 +81,11 @@ def approx_heavy_user_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _readout_inputs(spark: SparkSession, root: str):
-    events = clean_events(_events(spark, root))
-    heavy = heavy_users(events)
+    # The cleaned events feed the heavy-user cutoff, the anchors and the
+    # purchases, and the heavy users filter both events and participants, so
+    # both are stored once instead of re-deduplicating the event log.
+    events = materialize(clean_events(_events(spark, root)), "clean_events")
+    heavy = materialize(heavy_users(events), "heavy_users")
     events = events.join(heavy, "user_id", "left_anti")
     assignments = _participants(spark, root)
     users = (X.exclude_contaminated(assignments, "ab_test", "user_id", "group", TEST)

@@ -123,6 +123,11 @@ def run_ticket_preparation(spark: SparkSession, root: str, out_path: str) -> dic
 
 # ---------------------------------------------------------------- reports over prepared orders
 
+def _stored_prepared(spark: SparkSession, root: str, prepared: DataFrame | None) -> DataFrame:
+    """The prepared table for a report that reads it more than once: stored once unless given."""
+    return prepared if prepared is not None else materialize(prepared_orders(spark, root), "prepared_orders")
+
+
 def monthly_ticket_volume(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Prepared orders per calendar month with the English month name."""
     p = prepared if prepared is not None else prepared_orders(spark, root)
@@ -132,7 +137,7 @@ def monthly_ticket_volume(spark: SparkSession, root: str, prepared: DataFrame |
 
 def season_segment_mix(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Share of each season's orders by event type, device and age limit, seasons as columns."""
-    p = prepared if prepared is not None else prepared_orders(spark, root)
+    p = _stored_prepared(spark, root, prepared)
     dims = ["event_type_main", "device_type_canonical", "age_limit"]
     long = (p.select("season", *[F.col(d).cast("string").alias(d) for d in dims])
             .unpivot(["season"], dims, "dimension", "segment").where(F.col("segment").isNotNull()))
@@ -174,7 +179,8 @@ def daily_ticket_activity(spark: SparkSession, root: str, prepared: DataFrame |
 
 def weekday_ticket_profile(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Unweighted means of the daily autumn metrics by weekday and by weekday against weekend."""
-    daily = daily_ticket_activity(spark, root, prepared).withColumn("_wd", weekday_index(F.col("created_dt_msk")))
+    daily = materialize(daily_ticket_activity(spark, root, prepared), "daily_tickets") \
+        .withColumn("_wd", weekday_index(F.col("created_dt_msk")))
     metrics = ["orders", "dau", "orders_per_user", "mean_one_ticket"]
     means = [F.avg(m).cast("double").alias(m) for m in metrics]
     labels = F.element_at(F.array(*[F.lit(x) for x in ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]]),
@@ -193,12 +199,13 @@ def weekday_ticket_profile(spark: SparkSession, root: str, prepared: DataFrame |
 def region_leaderboard(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Top ten regions by orders with distinct events and shares of all regions."""
     p = prepared if prepared is not None else prepared_orders(spark, root)
-    per = (p.groupBy(strip_text("region_name").alias("region_name"))
-           .agg(F.count_distinct("event_id").alias("events"), F.count("*").alias("orders")))
-    all_events = per.select(F.sum("events")).scalar()
-    all_orders = p.select(F.count("*")).scalar()
-    shares = (per.withColumn("event_share", F.col("events") / all_events)
-              .withColumn("order_share", F.col("orders") / all_orders))
+    per = materialize(p.groupBy(strip_text("region_name").alias("region_name"))
+                      .agg(F.count_distinct("event_id").alias("events"), F.count("*").alias("orders")), "regions")
+    # Both totals come from the per-region table in one scalar subquery.
+    totals = per.select(F.struct(F.sum("events").alias("events"), F.sum("orders").alias("orders"))).scalar()
+    shares = (per.withColumn("_t", totals)
+              .withColumn("event_share", F.col("events") / F.col("_t.events"))
+              .withColumn("order_share", F.col("orders") / F.col("_t.orders")).drop("_t"))
     return top_k(shares, "orders", ["region_name"], 10)
 
 
@@ -229,7 +236,7 @@ def _single_device_autumn(p: DataFrame) -> DataFrame:
 
 def device_orders_test(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """One-sided Mann-Whitney tests: do mobile buyers order more often and wait longer than desktop ones?"""
-    p = prepared if prepared is not None else prepared_orders(spark, root)
+    p = _stored_prepared(spark, root, prepared)
     users = (_single_device_autumn(p).groupBy("user_id", "device_type_canonical")
              .agg(F.count("*").cast("double").alias("orders_per_user"),
                   F.avg("days_since_prev").alias("mean_days_between"))
@@ -247,8 +254,8 @@ def device_orders_test(spark: SparkSession, root: str, prepared: DataFrame | Non
 
 def ticket_device_balance(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Buyers and percent of buyers per event type and age limit in each device group."""
-    p = prepared if prepared is not None else prepared_orders(spark, root)
-    single = _single_device_autumn(p)
+    p = _stored_prepared(spark, root, prepared)
+    single = materialize(_single_device_autumn(p), "single_device_buyers")
     return covariate_shares(single, "device_type_canonical", "user_id",
                             {"event_type_main": F.col("event_type_main"),
                              "age_limit": F.col("age_limit").cast("string")},
