@@ -6,10 +6,10 @@ bounded-error variants ``percentile_approx``.
 
 Ordering a whole column (rank sums, equal-count tiers) must not pull every
 row into one task, which an unpartitioned window would do.  ``prefix_totals``
-instead cuts the ordering key into equal-depth buckets from approximate
-quantiles, takes running totals inside each bucket (a window partitioned by
-bucket) and adds the totals of all earlier buckets, which form a table of at
-most ``buckets + 1`` rows.  Everything stays in one lazy plan.
+instead range-partitions the rows on the ordering key into equal-depth
+slices, takes running totals inside each slice (a window partitioned by
+slice) and adds the totals of all earlier slices, a table with one row per
+slice.
 """
 
 from __future__ import annotations
@@ -113,37 +113,30 @@ def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequenc
 
 
 def prefix_totals(df: DataFrame, order_by: Sequence[str], weights: Sequence[str],
-                  buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+                  slices: int | None = None) -> DataFrame:
     """Add ``<w>_before``: the total of each weight over all rows ordered before this one.
 
-    Rows are ordered by ``order_by`` ascending with nulls last; the first
-    column must be numeric, and ``order_by`` should identify a row (ties share
-    no position).  The first column is cut into ``buckets`` equal-depth
-    buckets at approximate quantiles (a one-row scalar subquery); a row's
-    bucket is the number of cut points at or below its value, so equal values
-    share a bucket and buckets follow the order.  Running totals are taken
-    within each bucket (a window partitioned by bucket) and the totals of all
-    earlier buckets (a table of at most ``buckets + 1`` rows) are added, so no
-    task orders the whole input.  The input, already reduced to one row per
-    value or entity, is stored once: the cut points, the bucket totals and the
-    running totals all read it.
+    Rows are ordered by ``order_by`` ascending with nulls last; ``order_by``
+    should identify a row (ties share no position).  The rows are
+    range-partitioned on the whole ordering key into equal-depth slices, so
+    rows tied on the first column are still split by the later ones.  Running
+    totals are taken within each slice (a window partitioned by slice) and
+    the totals of all earlier slices (a table with one row per slice) are
+    added, so no task orders the whole input.  The sliced input, normally
+    already reduced to one row per value or entity, is stored once because
+    the slice totals and the running totals both read it.
     """
-    df = materialize(df, "ranked")
-    primary = F.col(order_by[0]).cast("double")
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.select(F.percentile_approx(primary, probs, accuracy).alias("_c")).scalar()
-    bucket = F.when(primary.isNull(), F.lit(buckets)).otherwise(
-        F.size(F.filter(F.col("_cuts"), lambda c: c <= primary)))
-    bucketed = df.withColumn("_cuts", cuts).withColumn("_b", bucket).drop("_cuts")
-    totals = bucketed.groupBy("_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    sliced = materialize(df.repartitionByRange(n, *order).withColumn("_b", F.spark_partition_id()), "ranked")
+    totals = sliced.groupBy("_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{w}").over(earlier), F.lit(0)).alias(f"_o_{w}")
                                     for w in weights])
-    within = (Window.partitionBy("_b")
-              .orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    # At most buckets + 1 rows: a proven bound, so broadcasting it is safe.
-    out = bucketed.join(F.broadcast(offsets), "_b")
+    within = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice: a proven bound, so broadcasting it is safe.
+    out = sliced.join(F.broadcast(offsets), "_b")
     for w in weights:
         out = out.withColumn(f"{w}_before",
                              F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(within), F.lit(0)))
@@ -151,16 +144,16 @@ def prefix_totals(df: DataFrame, order_by: Sequence[str], weights: Sequence[str]
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[str], name: str = "row_number",
-                      buckets: int = 256) -> DataFrame:
+                      slices: int | None = None) -> DataFrame:
     """1-based position of each row in the total order of ``order_by`` (nulls last)."""
-    out = prefix_totals(df.withColumn("_one", F.lit(1)), order_by, ["_one"], buckets)
+    out = prefix_totals(df.withColumn("_one", F.lit(1)), order_by, ["_one"], slices)
     return out.withColumn(name, F.col("_one_before") + 1).drop("_one", "_one_before")
 
 
 def equal_tiles(df: DataFrame, order_by: Sequence[str], n: int, name: str = "tile",
-                buckets: int = 256) -> DataFrame:
+                slices: int | None = None) -> DataFrame:
     """SQL ``NTILE(n)`` over the whole table ordered by ``order_by`` (nulls last), without a global sort task."""
-    ranked = global_row_number(df, order_by, "_pos", buckets)
+    ranked = global_row_number(df, order_by, "_pos", slices)
     ranked = ranked.withColumn("_total", ranked.select(F.count("*")).scalar())
     return ranked.withColumn(name, ntile_of(F.col("_pos"), F.col("_total"), n)).drop("_pos", "_total")
 
@@ -175,7 +168,7 @@ def ntile_of(position: Column, total: Column, n: int) -> Column:
 
 
 def mann_whitney(values: DataFrame, value: str, first: str, alternative: str = "greater",
-                 by: Sequence[str] = (), buckets: int = 256) -> DataFrame:
+                 by: Sequence[str] = (), slices: int | None = None) -> DataFrame:
     """Mann-Whitney U of the first sample with the tie-corrected normal approximation.
 
     ``values`` holds one row per observation; ``first`` is a boolean column,
@@ -188,7 +181,7 @@ def mann_whitney(values: DataFrame, value: str, first: str, alternative: str = "
     counts = (values.where(F.col(value).isNotNull())
               .groupBy(F.col(value).cast("double").alias("_v"))
               .agg(F.count("*").alias("_t"), F.count_if(F.col(first)).alias("_t1")))
-    ranked = prefix_totals(counts, ["_v"], ["_t"], buckets)
+    ranked = prefix_totals(counts, ["_v"], ["_t"], slices)
     stats = ranked.agg(
         F.sum("_t1").cast("double").alias("n1"),
         (F.sum("_t") - F.sum("_t1")).cast("double").alias("n2"),
