@@ -1,9 +1,6 @@
 """Jobs that write tables or keep state: reruns, restarts and upserts."""
 
-import datetime as dt
-import shutil
 import tempfile
-from pathlib import Path
 
 from pyspark.sql import functions as F
 

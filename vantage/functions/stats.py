@@ -14,12 +14,14 @@ from statistics import NormalDist
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ERF = "'org.apache.commons.math3.special.Erf'"
-_BETA = "'org.apache.commons.math3.special.Beta'"
+# Commons Math classes holding the error function and the regularised beta.
+_ERF = "org.apache.commons.math3.special.Erf"
+_BETA = "org.apache.commons.math3.special.Beta"
 
 
 def _reflect(cls: str, method: str, *args: Column) -> Column:
-    return F.call_function("try_reflect", F.lit(cls.strip("'")), F.lit(method),
+    """Call a static double-valued JVM method; null when the call fails."""
+    return F.call_function("try_reflect", F.lit(cls), F.lit(method),
                            *[a.cast("double") for a in args]).cast("double")
 
 

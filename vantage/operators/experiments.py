@@ -8,9 +8,6 @@ with semi and anti joins, never Python sets.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,11 +129,3 @@ def exclude_contaminated(assignments: DataFrame, experiment: str, user: str, arm
     two_arms = (mine.groupBy(user).agg(F.count_distinct(arm).alias("_n")).where(F.col("_n") > 1).select(user))
     return (mine.select(user, arm).distinct()
             .join(elsewhere, user, "left_anti").join(two_arms, user, "left_anti"))
-
-
-def global_stat(df: DataFrame, agg: Column) -> Column:
-    """A one-row aggregate used as a scalar in other expressions."""
-    return df.select(agg).scalar()
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("math", "Sequence")]
