@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.calendar import season_of_month
+from vantage.operators.joins import join_group_stats
 from vantage.operators.quantiles import linear_quantiles
 
 
@@ -59,7 +60,7 @@ def trim_upper_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] =
     limits = linear_quantiles(base, value, [q], by, ["_limit"], method=method)
     if not by:
         return base.where(F.col(value) <= limits.select("_limit").scalar())
-    return base.join(limits, list(by)).where(F.col(value) <= F.col("_limit")).drop("_limit")
+    return join_group_stats(base, limits, by).where(F.col(value) <= F.col("_limit")).drop("_limit")
 
 
 def impute_group_mean(df: DataFrame, col: str, by: Sequence[str], name: str) -> DataFrame:
@@ -70,7 +71,7 @@ def impute_group_mean(df: DataFrame, col: str, by: Sequence[str], name: str) ->
     """
     means = (df.where(F.col(col).isNotNull()).groupBy(*by).agg(F.avg(col).alias("_mean"))
              .where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in by))))
-    return (df.join(means, list(by), "left")
+    return (join_group_stats(df, means, by, "left")
             .withColumn(name, F.coalesce(F.col(col).cast("double"), F.col("_mean"))).drop("_mean"))
 
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vantage.operators.joins import join_group_stats
 from vantage.operators.quantiles import linear_quantiles
 
 
@@ -146,7 +147,7 @@ def iqr_fences(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5, flo
 def box_stats(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> DataFrame:
     """Box-plot statistics: quartiles, whiskers at the last values within k*IQR, outlier count."""
     fences = iqr_fences(df, value, by, k, floor=None)
-    joined = df.select(*by, value).join(fences, list(by))
+    joined = join_group_stats(df.select(*by, value), fences, by)
     v = F.col(value)
     stats = joined.groupBy(*by).agg(
         F.count("*").alias("rows"), F.first("q1").alias("q1"), F.first("median").alias("median"),

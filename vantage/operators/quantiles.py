@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.stats import normal_sf
+from vantage.operators.joins import join_group_stats
 from vantage.session import materialize
 
 
@@ -57,10 +58,9 @@ def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequenc
     small = 4 * accuracy
     sketch = base.groupBy(*by).agg(F.count("*").alias("_n"), F.percentile_approx("_v", probs, accuracy).alias("_s"))
     edges = [F.when(F.col("_n") >= small, F.col("_s")[j]).alias(f"_e{j}") for j in range(len(probs))]
-    bounds = sketch.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)], "_n", *edges)
+    bounds = sketch.select(*by, "_n", *edges)
     if by:
-        cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(by)]
-        joined = base.join(bounds, cond)
+        joined = join_group_stats(base, bounds, by, null_safe=True)
     else:
         row = bounds.select(F.struct(*bounds.columns).alias("_row")).scalar()
         joined = base.withColumn("_row", row).select("_v", "_row.*")

@@ -19,6 +19,7 @@ from vantage.functions.text import normalize_text, strip_text
 from vantage.operators import quality as Q
 from vantage.operators.cleaning import calendar_features, convert_currency, dedup_keep_smallest
 from vantage.operators.experiments import covariate_shares
+from vantage.operators.joins import join_group_stats
 from vantage.operators.metrics import report_rows, top_k
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles, mann_whitney
 from vantage.operators.sequence import previous_in_order
@@ -334,7 +335,7 @@ def revenue_iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Orders with revenue above the upper interquartile fence of their currency."""
     o = _by_currency(spark, root)
     fences = Q.iqr_fences(o, "revenue", ["currency"])
-    return (o.join(fences, "currency").where(F.col("revenue") > F.col("upper_fence"))
+    return (join_group_stats(o, fences, ["currency"]).where(F.col("revenue") > F.col("upper_fence"))
             .select("order_id", "currency", "revenue", "lower_fence", "upper_fence"))
 
 
