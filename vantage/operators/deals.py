@@ -27,9 +27,11 @@ def split_entity_detail(wide: DataFrame, entity_key: str, entity_cols: Sequence[
 
 def yearly_median_volume(rounds: DataFrame, day: str, amount: str, min_count: int = 51) -> DataFrame:
     """Median round size and number of rounds with an amount per year, for years with at least ``min_count``."""
-    per = (rounds.where(F.col(day).isNotNull()).groupBy(F.year(day).alias("year"))
-           .agg(F.median(amount).alias("median_amount"), F.count(amount).alias("rounds")))
-    return per.where(F.col("rounds") >= min_count)
+    dated = rounds.where(F.col(day).isNotNull()).withColumn("year", F.year(day))
+    counts = dated.groupBy("year").agg(F.count(amount).alias("rounds"))
+    medians = linear_quantiles(dated, amount, [0.5], ["year"], ["median_amount"])
+    return counts.join(medians, "year", "left").select("year", "median_amount", "rounds") \
+        .where(F.col("rounds") >= min_count)
 
 
 def completeness_by_size(people: DataFrame, education: DataFrame, entity: str, member: str,

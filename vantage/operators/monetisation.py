@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vantage.operators.quantiles import discrete_percentile, equal_tiles
+from vantage.operators.quantiles import equal_tiles, linear_quantiles
 from vantage.session import materialize
 
 
@@ -27,13 +27,20 @@ def payer_share(players: DataFrame, segment: str = "race") -> DataFrame:
 
 
 def amount_summary(purchases: DataFrame, amount: str = "amount") -> DataFrame:
-    """Count, total, min, max, mean, discrete median, sample std and zero-amount share."""
+    """Count, total, min, max, mean, discrete median, sample std and zero-amount share.
+
+    The discrete median uses the bracketed exact quantile, so memory stays
+    bounded however many distinct amounts there are.
+    """
     a = F.col(amount)
+    median = linear_quantiles(purchases, amount, [0.5], (), ["median"], interpolation="discrete") \
+        .select("median").scalar()
     return (purchases.agg(F.count("*").alias("purchases"), F.sum(a).alias("total"), F.min(a).alias("min"),
-                          F.max(a).alias("max"), F.avg(a).alias("mean"),
-                          discrete_percentile(amount, 0.5).alias("median"), F.stddev_samp(a).alias("std"),
+                          F.max(a).alias("max"), F.avg(a).alias("mean"), F.stddev_samp(a).alias("std"),
                           F.count_if(a == 0).alias("zero_purchases"), F.count(a).alias("_nonnull"))
-            .withColumn("zero_share", F.try_divide(F.col("zero_purchases"), F.col("_nonnull"))).drop("_nonnull"))
+            .withColumn("median", median)
+            .withColumn("zero_share", F.try_divide(F.col("zero_purchases"), F.col("_nonnull")))
+            .select("purchases", "total", "min", "max", "mean", "median", "std", "zero_purchases", "zero_share"))
 
 
 def per_player(purchases: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from vantage.session import materialize
 
 def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
                      names: Sequence[str] | None = None, accuracy: int = 100_000,
-                     method: str = "bracket") -> DataFrame:
+                     method: str = "bracket", interpolation: str = "linear") -> DataFrame:
     """Exact linearly interpolated quantiles (NumPy's default) of ``value`` per group.
 
     Nulls are ignored; null group keys form a group.  Memory stays bounded
@@ -41,14 +41,23 @@ def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequenc
     ``method="counts"`` uses Spark's ``percentile`` instead, which merges a
     map of distinct values per group in one task: the cheaper choice when
     values are few distinct integers (events or pages per user).
+
+    ``interpolation="discrete"`` returns SQL ``percentile_disc`` values: the
+    smallest value whose cumulative share reaches q.
     """
+    if interpolation not in ("linear", "discrete"):
+        raise ValueError(interpolation)
     by = list(by)
     qs = [float(q) for q in qs]
     names = list(names or [f"q{int(round(q * 100)):02d}" for q in qs])
-    if method == "counts":
+    if method == "counts" and interpolation == "linear":
         arr = F.percentile(F.col(value).cast("double"), qs).alias("_qs")
         agg = df.where(F.col(value).isNotNull()).groupBy(*by).agg(arr)
         return agg.select(*by, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+    if method == "counts":
+        agg = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
+            *[discrete_percentile(value, q).alias(n) for q, n in zip(qs, names)])
+        return agg
     if method != "bracket":
         raise ValueError(method)
     v = F.col(value).cast("double")
@@ -78,9 +87,13 @@ def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequenc
     upto = (Window.partitionBy(*by, "_i").orderBy(F.col("_k").asc_nulls_first())
             .rowsBetween(Window.unboundedPreceding, 0))
     q_of = F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1)
-    pos = q_of * (F.col("_n") - 1)
+    if interpolation == "linear":
+        pos = q_of * (F.col("_n") - 1)
+        k0, frac = F.floor(pos), pos - F.floor(pos)
+    else:
+        k0, frac = F.greatest(F.ceil(q_of * F.col("_n")) - 1, F.lit(0)), F.lit(0.0)
     ranked = (counted.withColumn("_r", F.sum("_c").over(upto))
-              .withColumn("_k0", F.floor(pos)).withColumn("_frac", pos - F.floor(pos)))
+              .withColumn("_k0", k0).withColumn("_frac", frac))
     # _r is the number of values <= _k; the value at 0-based rank j is the
     # smallest _k with _r >= j + 1.
     at = ranked.groupBy(*by, "_i").agg(
