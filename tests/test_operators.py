@@ -130,3 +130,54 @@ def test_top_k_tie_break_and_short_input(spark):
     df = spark.createDataFrame([("b", 5.0), ("a", 5.0), ("c", None)], "k string, m double")
     got = [(r.rank, r.k) for r in top_k(df, "m", ["k"], 10).collect()]
     assert got == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_trim_percentile_bounds_strict_and_nulls(spark):
+    from vantage.operators.cleaning import trim_percentile_bounds
+    rows = [(float(i), float(i) if i % 5 else None) for i in range(1, 101)]
+    df = spark.createDataFrame(rows, "area double, rooms double")
+    kept = trim_percentile_bounds(df, {"area": ("upper", 0.99), "rooms": ("upper", 0.99)}, keep_null=["rooms"])
+    got = kept.collect()
+    # area's discrete p99 is 99, so 99 and 100 drop; rooms' p99 over its 80 values is 99 as well.
+    assert max(r.area for r in got) == 98.0
+    assert len(got) == 98
+    assert any(r.rooms is None for r in got)
+    strict_nulls = trim_percentile_bounds(df, {"rooms": ("upper", 0.99)})
+    assert strict_nulls.count() == 79
+    strict_lower = trim_percentile_bounds(df, {"area": ("lower", 0.01)})
+    assert strict_lower.agg(F.min("area")).first()[0] == 2.0
+
+
+def test_dedup_keep_first_and_ambiguous_keys(spark):
+    from vantage.operators.cleaning import dedup_keep_first, drop_ambiguous_keys
+    df = spark.createDataFrame([("u", 3, "c"), ("u", 1, "a"), ("v", 2, "b"), ("w", 5, "x"), ("w", 5, "y")],
+                               "k string, t int, v string")
+    first = {r.k: r.v for r in dedup_keep_first(df, ["k"], [F.col("t"), F.col("v")]).collect()}
+    assert first == {"u": "a", "v": "b", "w": "x"}
+    assert sorted(r.k for r in drop_ambiguous_keys(df, ["k"]).collect()) == ["v"]
+
+
+def test_split_and_completeness_count_people_once(spark):
+    from vantage.operators.deals import completeness_by_size, split_entity_detail
+    wide = spark.createDataFrame([(1, "a", 10, 5.0), (1, "a", 11, 6.0), (2, "b", None, None)],
+                                 "company_id long, name string, funding_round_id long, raised_amount double")
+    companies, rounds = split_entity_detail(wide, "company_id", ["name"], "funding_round_id", ["raised_amount"])
+    assert companies.count() == 2 and rounds.count() == 2
+    people = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, None)], "id long, company_id long")
+    # Person 1 has two education records; person 2 has none.
+    education = spark.createDataFrame([(10, 1), (11, 1), (12, 3)], "id long, person_id long")
+    got = {r.size_band: (r.companies, r.mean_no_education_share)
+           for r in completeness_by_size(people, education, "company_id", "id", "person_id").collect()}
+    assert got == {"2": (1, 0.5), "1": (1, 0.0)}
+
+
+def test_token_price_deals_and_category_spread(spark):
+    from vantage.operators.deals import category_price_spread, token_price_deals
+    companies = spark.createDataFrame([(1, 100.0), (2, 0.0), (3, 50.0)], "company_id long, funding_total double")
+    acq = spark.createDataFrame([(1, 1, 0), (2, 2, 0), (3, 3, 1), (4, 1, 500)],
+                                "id long, acquired_company_id long, price_amount long")
+    assert sorted(r.id for r in token_price_deals(acq, companies).collect()) == [1, 3]
+    deals = spark.createDataFrame([("x", float(v)) for v in (1, 2, 3, 4)] + [("y", float(v)) for v in (10, 10, 10)]
+                                  + [("z", float(v)) for v in (2, 4)], "cat string, price double")
+    top = [(r.rank, r.cat) for r in category_price_spread(deals, "cat", "price", 2).collect()]
+    assert top == [(1, "y"), (2, "z")]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions.calendar import season_of_month
 from vantage.operators.joins import join_group_stats
-from vantage.operators.quantiles import linear_quantiles
+from vantage.operators.quantiles import discrete_percentile, linear_quantiles
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
@@ -63,6 +63,31 @@ def trim_upper_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] =
     return join_group_stats(base, limits, by).where(F.col(value) <= F.col("_limit")).drop("_limit")
 
 
+def trim_percentile_bounds(df: DataFrame, bounds: dict[str, tuple[str, float]],
+                           keep_null: Sequence[str] = (), inclusive: bool = False) -> DataFrame:
+    """Keep rows inside discrete percentile limits computed over all rows.
+
+    ``bounds`` maps a column to ``("upper", q)`` or ``("lower", q)``.  Limits
+    are strict unless ``inclusive`` (a value tied with the limit is dropped).
+    A null passes for columns listed in ``keep_null`` and fails otherwise.
+    All limits come from one aggregate row, attached as a scalar.
+    """
+    limits = df.select(F.struct(*[discrete_percentile(c, q).alias(c) for c, (_, q) in bounds.items()])).scalar()
+    out = df.withColumn("_lim", limits)
+    for col, (side, _) in bounds.items():
+        v, lim = F.col(col), F.col(f"_lim.{col}")
+        if side == "upper":
+            ok = (v <= lim) if inclusive else (v < lim)
+        elif side == "lower":
+            ok = (v >= lim) if inclusive else (v > lim)
+        else:
+            raise ValueError(side)
+        if col in keep_null:
+            ok = v.isNull() | ok
+        out = out.where(ok)
+    return out.drop("_lim")
+
+
 def impute_group_mean(df: DataFrame, col: str, by: Sequence[str], name: str) -> DataFrame:
     """``col`` when present, else the mean of ``col`` over rows with the same non-null ``by`` keys.
 
