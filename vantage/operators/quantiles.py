@@ -26,7 +26,8 @@ from vantage.session import materialize
 
 def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
                      names: Sequence[str] | None = None, accuracy: int = 100_000,
-                     method: str = "bracket", interpolation: str = "linear") -> DataFrame:
+                     method: str = "bracket", interpolation: str = "linear",
+                     few_groups: bool = False) -> DataFrame:
     """Exact linearly interpolated quantiles (NumPy's default) of ``value`` per group.
 
     Nulls are ignored; null group keys form a group.  Memory stays bounded
@@ -44,6 +45,11 @@ def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequenc
 
     ``interpolation="discrete"`` returns SQL ``percentile_disc`` values: the
     smallest value whose cumulative share reaches q.
+
+    The per-group brackets are joined back to the rows by broadcast.  Pass
+    ``few_groups=True`` when the caller knows the groups are a short fixed
+    list (for example currencies already filtered to a list); otherwise the
+    group count is checked first.
     """
     if interpolation not in ("linear", "discrete"):
         raise ValueError(interpolation)
@@ -68,7 +74,11 @@ def linear_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequenc
     sketch = base.groupBy(*by).agg(F.count("*").alias("_n"), F.percentile_approx("_v", probs, accuracy).alias("_s"))
     edges = [F.when(F.col("_n") >= small, F.col("_s")[j]).alias(f"_e{j}") for j in range(len(probs))]
     bounds = sketch.select(*by, "_n", *edges)
-    if by:
+    if by and few_groups:
+        renamed = bounds.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)],
+                                *[c for c in bounds.columns if c not in by])
+        joined = base.join(F.broadcast(renamed), [base[c].eqNullSafe(renamed[f"_g{i}"]) for i, c in enumerate(by)])
+    elif by:
         joined = join_group_stats(base, bounds, by, null_safe=True)
     else:
         row = bounds.select(F.struct(*bounds.columns).alias("_row")).scalar()

@@ -61,7 +61,8 @@ def _revenue_rule(df: DataFrame) -> tuple[DataFrame, object]:
 
 def _trim_revenue(df: DataFrame) -> DataFrame:
     base, keep = _revenue_rule(df)
-    limits = linear_quantiles(base, "revenue", [0.99], ["currency_code"], ["_p99"])
+    # Only the listed currencies remain, so the groups are few and fixed.
+    limits = linear_quantiles(base, "revenue", [0.99], ["currency_code"], ["_p99"], few_groups=True)
     # One row per kept currency (two at most), so the limits are broadcast.
     return (base.join(F.broadcast(limits), "currency_code")
             .where((F.col("revenue") <= F.col("_p99")) & keep).drop("_p99"))
@@ -99,7 +100,7 @@ def cleaning_row_audit(spark: SparkSession, root: str) -> DataFrame:
     in_cat = F.col("_cat").isNotNull()
     in_cur = in_cat & F.col("currency_code").isin(CURRENCIES)
     base, keep = _revenue_rule(flagged.where(in_cur))
-    limits = linear_quantiles(base, "revenue", [0.99], ["currency_code"], ["_p99"])
+    limits = linear_quantiles(base, "revenue", [0.99], ["currency_code"], ["_p99"], few_groups=True)
     checked = flagged.join(F.broadcast(limits), "currency_code", "left")
     kept = in_cur & keep & (F.col("revenue") <= F.col("_p99"))
     counts = checked.agg(F.count("*").alias("input"), F.count_if(in_cat).alias("catalogue_join"),
