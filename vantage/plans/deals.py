@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vantage.operators import deals as D
 from vantage.operators import quality as Q
 from vantage.operators.metrics import report_rows
+from vantage.session import materialize
 
 COMPANY_COLUMNS = ["name", "category_code", "status", "country_code", "funding_total", "funding_rounds"]
 ROUND_COLUMNS = ["funded_at", "funding_round_type", "raised_amount"]
@@ -27,6 +28,8 @@ def deal_report(company_rounds: DataFrame, people: DataFrame, education: DataFra
     """The whole investment analysis as long rows (report, key, metric, value)."""
     companies, rounds = D.split_entity_detail(company_rounds, "company_id", COMPANY_COLUMNS, "funding_round_id",
                                               ROUND_COLUMNS)
+    # Every section reads the company table; store it once.
+    companies = materialize(companies, "companies")
     checks = [
         report_rows(Q.key_uniqueness(company_rounds, "funding_round_id"), "key_funding_round_id", [],
                     ["non_null", "distinct_values", "repeated_values", "duplicate_share"]),
