@@ -27,11 +27,16 @@ def test_merge_replaces_and_keeps(spark):
     new = spark.createDataFrame([("s2", 20), ("s3", 3), ("s3", 3)], "k string, v int")
     got = {r.k: r.v for r in merge_by_key(old, new, "k").collect()}
     assert got == {"s1": 1, "s2": 20, "s3": 3}
-    table = SnapshotTable(spark, f"{_scratch()}/t", "k")
+    path = f"{_scratch()}/t"
+    table = SnapshotTable(spark, path, "k")
     table.merge(old)
     table.merge(new)
     again = {r.k: r.v for r in table.merge(new).collect()}
     assert again == got
+    # A new handle (as after a driver restart) continues from the committed version.
+    reopened = SnapshotTable(spark, path, "k")
+    assert reopened.version == 3
+    assert {r.k: r.v for r in reopened.current().collect()} == got
 
 
 def test_streaming_dau_survives_restart_and_late_files(spark, sf001):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,14 +60,24 @@ def merge_by_key(existing: DataFrame | None, extract: DataFrame, key: str) -> Da
 class SnapshotTable:
     """A keyed table stored as numbered snapshots under one folder.
 
-    ``merge`` writes the upserted rows as the next snapshot; readers take the
-    newest.  A snapshot is never rewritten in place, so a failed merge leaves
-    the previous version readable.
+    ``merge`` writes the upserted rows as snapshot ``v=<n+1>`` and then
+    appends ``n+1`` to the ``_versions`` table; readers take the newest
+    recorded version.  A merge that fails before recording leaves the
+    previous version current (its half-written folder is overwritten by the
+    next attempt), and a new driver reopening the folder finds the latest
+    committed version, so a restart never overwrites committed data.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self.spark, self.path, self.key = spark, path.rstrip("/"), key
-        self.version = 0
+        self.version = self._latest_version()
+
+    def _latest_version(self) -> int:
+        try:
+            row = self.spark.read.parquet(f"{self.path}/_versions").agg(F.max("version")).first()
+        except AnalysisException:
+            return 0
+        return int(row[0] or 0)
 
     def current(self) -> DataFrame | None:
         if self.version == 0:
@@ -75,8 +86,11 @@ class SnapshotTable:
 
     def merge(self, extract: DataFrame) -> DataFrame:
         merged = merge_by_key(self.current(), extract, self.key)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={self.version + 1}")
-        self.version += 1
+        nxt = self.version + 1
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+        self.spark.range(1).select(F.lit(nxt).alias("version")).write.mode("append") \
+            .parquet(f"{self.path}/_versions")
+        self.version = nxt
         return self.current()
 
 
