@@ -113,6 +113,25 @@ def monthly_bill(wide: DataFrame, plans: DataFrame, tariffs: DataFrame) -> DataF
     return billed.withColumn("cost", cost).drop("rub_per_minute", "rub_per_gb", "rub_per_message")
 
 
+def plan_usage_profile(bills: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Per plan and month: billed subscribers, mean usage and the share of bills above each allowance.
+
+    Unused services count as zero usage in the means.
+    """
+    terms = tariffs.select(F.col("tariff_name").alias("tariff"), "minutes_included", "mb_per_month_included",
+                           "messages_included")
+    rows = bills.where(F.col("rub_monthly_fee").isNotNull()).join(F.broadcast(terms), "tariff")
+    zero = F.lit(0)
+    return (rows.groupBy("tariff", "month")
+            .agg(F.count_distinct("user_id").alias("subscribers"),
+                 F.avg(F.coalesce("minutes", zero)).alias("mean_minutes"),
+                 F.avg(F.coalesce("mb", zero)).alias("mean_mb"),
+                 F.avg(F.coalesce("messages", zero)).alias("mean_messages"),
+                 F.avg((F.col("minutes_over") > 0).cast("int")).alias("over_minutes_share"),
+                 F.avg((F.col("gb_over") > 0).cast("int")).alias("over_mb_share"),
+                 F.avg((F.col("messages_over") > 0).cast("int")).alias("over_messages_share")))
+
+
 def _active_bills(bills: DataFrame, subscribers: DataFrame) -> DataFrame:
     churned = subscribers.where(F.col("churn_date").isNotNull()).select("user_id")
     return bills.where(F.col("cost").isNotNull()).join(churned, "user_id", "left_anti")

@@ -121,6 +121,18 @@ def cohens_h_sample_size(baseline: Column, target: Column, alpha: float = 0.05,
     return h, n_raw
 
 
+def achieved_power(counts: DataFrame, alpha: float = 0.05, n: tuple[str, str] = ("users_a", "users_b"),
+                   rate: tuple[str, str] = ("rate_a", "rate_b")) -> DataFrame:
+    """Power of a one-sided two-proportion test at the observed rates and arm sizes (Cohen's h).
+
+    power = Phi(|h| * sqrt(n_a n_b / (n_a + n_b)) - z[1 - alpha]).
+    """
+    h = F.abs(2 * F.asin(F.sqrt(F.col(rate[1]))) - 2 * F.asin(F.sqrt(F.col(rate[0]))))
+    na, nb = F.col(n[0]).cast("double"), F.col(n[1]).cast("double")
+    z = h * F.sqrt(na * nb / (na + nb)) - F.lit(normal_quantile(1 - alpha))
+    return counts.withColumn("effect_h", h).withColumn("power", normal_cdf(z))
+
+
 def exclude_contaminated(assignments: DataFrame, experiment: str, user: str, arm: str,
                          test: str) -> DataFrame:
     """Distinct (user, arm) of ``test`` without users also listed in another test or in both arms."""

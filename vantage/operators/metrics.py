@@ -17,9 +17,11 @@ from vantage.functions.calendar import month_start
 from vantage.session import materialize
 
 
-def daily_active_users(events: DataFrame, user: str, day: str, active: Column, name: str = "dau") -> DataFrame:
-    """Distinct users per day among rows where ``active`` holds; days without any are absent."""
-    return events.where(active).groupBy(day).agg(F.count_distinct(user).alias(name))
+def daily_active_users(events: DataFrame, user: str, day: str | Sequence[str], active: Column,
+                       name: str = "dau") -> DataFrame:
+    """Distinct users per day (or per any keys) among rows where ``active`` holds; days without any are absent."""
+    keys = [day] if isinstance(day, str) else list(day)
+    return events.where(active).groupBy(*keys).agg(F.count_distinct(user).alias(name))
 
 
 def approx_daily_active_users(events: DataFrame, user: str, day: str, active: Column,

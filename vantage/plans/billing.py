@@ -68,6 +68,11 @@ def plan_overpayment(spark: SparkSession, root: str) -> DataFrame:
     return B.plan_overpayment(_bills(spark, root), read_table(spark, root, "subscribers"))
 
 
+def plan_usage_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per plan and month: billed subscribers, mean usage and how often allowances are exceeded."""
+    return B.plan_usage_profile(_bills(spark, root), read_table(spark, root, "tariffs"))
+
+
 def peak_daily_call_usage(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest subscriber-day call totals in hours."""
     calls = read_table(spark, root, "calls")

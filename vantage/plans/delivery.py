@@ -27,6 +27,11 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return M.daily_active_users(_log(spark, root), "user_id", "log_date", _order())
 
 
+def daily_active_users_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ordering users per city and day, for comparing markets."""
+    return M.daily_active_users(_log(spark, root), "user_id", ["city_id", "log_date"], _order())
+
+
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Daily ordering users estimated with HyperLogLog++ (about 1% standard error)."""
     return M.approx_daily_active_users(_log(spark, root), "user_id", "log_date", _order())

@@ -121,6 +121,12 @@ def segmented_conversion_tests(spark: SparkSession, root: str) -> DataFrame:
         .select("device", *COLUMNS)
 
 
+def conversion_test_power(spark: SparkSession, root: str) -> DataFrame:
+    """Achieved power of the shop conversion test at the observed rates and arm sizes."""
+    readout = conversion_experiment_readout(spark, root)
+    return X.achieved_power(readout, ALPHA).select("users_a", "users_b", "rate_a", "rate_b", "effect_h", "power")
+
+
 def run_conversion_experiment(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The readout together with the validation reports it depends on."""
     return {"periods": experiment_periods(spark, root), "arm_balance": arm_balance(spark, root),
