@@ -33,7 +33,7 @@ def test_merge_replaces_and_keeps(spark):
     table.merge(new)
     again = {r.k: r.v for r in table.merge(new).collect()}
     assert again == got
-    # A new handle (as after a driver restart) continues from the committed version.
+    # A new handle (as after a Spark driver restart) continues from the committed version.
     reopened = SnapshotTable(spark, path, "k")
     assert reopened.version == 3
     assert {r.k: r.v for r in reopened.current().collect()} == got

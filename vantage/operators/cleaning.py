@@ -2,7 +2,7 @@
 
 Thresholds computed from the data (percentile limits, group means) are kept
 in the plan as small per-group tables joined back to the rows, so a single
-lazy plan cleans the table without any value passing through the driver.
+lazy plan cleans the table without any value passing through the Spark driver.
 """
 
 from __future__ import annotations

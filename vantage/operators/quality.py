@@ -2,7 +2,7 @@
 
 Each check is a single aggregate pass (or one shuffle on the key being
 checked) whose result is reshaped into a long table with ``stack``; nothing
-is collected to the driver.
+is collected to the Spark driver.
 """
 
 from __future__ import annotations

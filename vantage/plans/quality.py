@@ -18,7 +18,7 @@ HEADER_TABLES = ["ticket_orders", "ticket_events", "shop_events", "app_sessions"
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
-    """Exact repeated rows in the raw event and reference tables."""
+    """Exact repeated rows in the raw event and lookup tables."""
     parts = [Q.duplicate_report(read_table(spark, root, t)).select(F.lit(t).alias("table_name"), "*")
              for t in DUPLICATE_TABLES]
     return reduce(DataFrame.unionByName, parts)

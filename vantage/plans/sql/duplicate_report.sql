@@ -1,4 +1,4 @@
--- Exact repeated rows in the raw event and reference tables.
+-- Exact repeated rows in the raw event and lookup tables.
 WITH g AS (
   SELECT 'shop_events' AS table_name, count(*) AS n FROM shop_events GROUP BY user_id, event_dt, event_name, details
   UNION ALL SELECT 'delivery_log', count(*) FROM delivery_log GROUP BY log_date, first_date, user_id, event, city_id, order_id, rest_id, object_id, revenue, commission

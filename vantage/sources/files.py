@@ -3,7 +3,7 @@
 A zip archive cannot be split, so each archive is one unit of work: the
 archives are listed as binary files and parsed inside tasks with
 ``mapInPandas``, in chunks, so many archives are read in parallel and no
-archive passes through the driver.  Values arrive as text and are cast to
+archive passes through the Spark driver.  Values arrive as text and are cast to
 the declared types in Spark (unparseable values become null).
 """
 

@@ -64,7 +64,7 @@ class SnapshotTable:
     appends ``n+1`` to the ``_versions`` table; readers take the newest
     recorded version.  A merge that fails before recording leaves the
     previous version current (its half-written folder is overwritten by the
-    next attempt), and a new driver reopening the folder finds the latest
+    next attempt), and a new Spark driver reopening the folder finds the latest
     committed version, so a restart never overwrites committed data.
     """
 
