@@ -38,7 +38,9 @@ def ingest_shop_events(spark: SparkSession, paths: str | list[str], out_path: st
     """
     raw = read_raw(spark, paths, SCHEMAS["shop_events"], fmt)
     clean = clean_shop_events(raw)
-    (clean.repartition("event_date").write.mode("overwrite")
+    # Range slices on (day, time) keep every write task the same size even when
+    # one day holds most events, while each task still covers only a few days.
+    (clean.repartitionByRange("event_date", "event_dt").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out_path))
     product = F.col("event_name").isin(SHOP_EVENTS)
     written = spark.read.parquet(out_path).select(F.count("*")).scalar()
