@@ -152,7 +152,7 @@ def test_dedup_keep_first_and_ambiguous_keys(spark):
     from vantage.operators.cleaning import dedup_keep_first, drop_ambiguous_keys
     df = spark.createDataFrame([("u", 3, "c"), ("u", 1, "a"), ("v", 2, "b"), ("w", 5, "x"), ("w", 5, "y")],
                                "k string, t int, v string")
-    first = {r.k: r.v for r in dedup_keep_first(df, ["k"], [F.col("t"), F.col("v")]).collect()}
+    first = {r.k: r.v for r in dedup_keep_first(df, ["k"], ["t", "v"]).collect()}
     assert first == {"u": "a", "v": "b", "w": "x"}
     assert sorted(r.k for r in drop_ambiguous_keys(df, ["k"]).collect()) == ["v"]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vantage.functions.calendar import season_of_month
@@ -37,10 +37,19 @@ def dedup_keep_smallest(df: DataFrame, id_col: str) -> DataFrame:
     return kept.select(*df.columns)
 
 
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """First row per key under an explicit ordering (file order is not preserved)."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """First row per key under an explicit ascending ordering (file order is not preserved).
+
+    Written as an aggregate (``min_by`` of the row over the ordering), so
+    partial aggregation keeps one candidate per key and task before the
+    shuffle and a very frequent key does not become one large sort.  Nulls
+    order first, as in an ascending sort.
+    """
+    others = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(f"`{c}`") for c in others])
+    order = F.struct(*[F.col(f"`{c}`") for c in order_by])
+    kept = df.groupBy(*keys).agg(F.min_by(row, order).alias("_row"))
+    return kept.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
 
 
 def drop_ambiguous_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
