@@ -8,6 +8,8 @@ with semi and anti joins, never Python sets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,13 +92,14 @@ def proportion_test(counts: DataFrame, alpha: float = 0.05, alternative: str = "
             .withColumn("reject", F.col("p_value") <= alpha))
 
 
-def arm_moments(values: DataFrame, arm: str, value: str, arms: tuple[str, str] = ("A", "B")) -> DataFrame:
-    """One row with count, mean and sample variance of ``value`` in each of two arms."""
+def arm_moments(values: DataFrame, arm: str, value: str, arms: tuple[str, str] = ("A", "B"),
+                by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean and sample variance of ``value`` in each of two arms: one row, or one per group."""
     out = []
     for tag, a in zip(("a", "b"), arms):
         v = F.when(F.col(arm) == a, F.col(value).cast("double"))
         out += [F.count(v).alias(f"n_{tag}"), F.avg(v).alias(f"mean_{tag}"), F.var_samp(v).alias(f"var_{tag}")]
-    return values.agg(*out)
+    return values.groupBy(*by).agg(*out)
 
 
 def welch_test(moments: DataFrame, alternative: str = "two-sided") -> DataFrame:

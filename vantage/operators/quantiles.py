@@ -196,16 +196,22 @@ def mann_whitney(values: DataFrame, value: str, first: str, alternative: str = "
 
     ``values`` holds one row per observation; ``first`` is a boolean column,
     true for sample 1.  Observations are reduced to counts per distinct value
-    before ranking, so a hot value costs one row.  Returns per group: n1, n2,
-    u (U of sample 1) and p_value (continuity correction 0.5).
+    (per group) before ranking, so a hot value costs one row.  With ``by``,
+    every group is a separate comparison, all ranked in one pass: rows are
+    ordered by (group, value) and each group's running totals start from the
+    total of the groups before it.  Returns per group: n1, n2, u (U of sample
+    1) and p_value (continuity correction 0.5).
     """
-    if by:
-        raise NotImplementedError("grouped rank tests are run one comparison at a time")
+    by = list(by)
     counts = (values.where(F.col(value).isNotNull())
-              .groupBy(F.col(value).cast("double").alias("_v"))
+              .groupBy(*by, F.col(value).cast("double").alias("_v"))
               .agg(F.count("*").alias("_t"), F.count_if(F.col(first)).alias("_t1")))
-    ranked = prefix_totals(counts, ["_v"], ["_t"], slices)
-    stats = ranked.agg(
+    ranked = prefix_totals(counts, [*by, "_v"], ["_t"], slices)
+    if by:
+        starts = ranked.groupBy(*by).agg(F.min("_t_before").alias("_start"))
+        ranked = join_group_stats(ranked, starts, by, null_safe=True) \
+            .withColumn("_t_before", F.col("_t_before") - F.col("_start"))
+    stats = ranked.groupBy(*by).agg(
         F.sum("_t1").cast("double").alias("n1"),
         (F.sum("_t") - F.sum("_t1")).cast("double").alias("n2"),
         F.sum(F.col("_t1") * (F.col("_t_before") + (F.col("_t") + 1) / 2.0)).alias("r1"),
@@ -224,5 +230,5 @@ def mann_whitney(values: DataFrame, value: str, first: str, alternative: str = "
     else:
         raise ValueError(alternative)
     ok = (n1 > 0) & (n2 > 0) & (var > 0)
-    return stats.select(n1.cast("bigint").alias("n1"), n2.cast("bigint").alias("n2"),
+    return stats.select(*by, n1.cast("bigint").alias("n1"), n2.cast("bigint").alias("n2"),
                         F.when(n1 > 0, u).alias("u"), F.when(ok, p).alias("p_value"))
