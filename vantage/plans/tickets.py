@@ -244,14 +244,12 @@ def device_orders_test(spark: SparkSession, root: str, prepared: DataFrame | Non
                   F.avg("days_since_prev").alias("mean_days_between"))
              .where(F.col("device_type_canonical").isin("mobile", "desktop"))
              .withColumn("_mobile", F.col("device_type_canonical") == "mobile"))
-    users = materialize(users)
-    rows = []
-    for metric in ("orders_per_user", "mean_days_between"):
-        t = mann_whitney(users.where(F.col(metric).isNotNull()), metric, "_mobile", "greater")
-        rows.append(t.select(F.lit(metric).alias("metric"), F.col("n1").alias("n_mobile"),
-                             F.col("n2").alias("n_desktop"), F.col("u").alias("u_statistic"), "p_value",
-                             (F.col("p_value") <= 0.05).alias("reject")))
-    return rows[0].unionByName(rows[1])
+    # Both metrics are ranked in one grouped pass.
+    long = (users.unpivot(["user_id", "_mobile"], ["orders_per_user", "mean_days_between"], "metric", "value")
+            .where(F.col("value").isNotNull()))
+    t = mann_whitney(long, "value", "_mobile", "greater", by=["metric"])
+    return t.select("metric", F.col("n1").alias("n_mobile"), F.col("n2").alias("n_desktop"),
+                    F.col("u").alias("u_statistic"), "p_value", (F.col("p_value") <= 0.05).alias("reject"))
 
 
 def ticket_device_balance(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
