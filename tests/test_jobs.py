@@ -79,3 +79,23 @@ def test_streaming_arm_monitor_counts_copies_once(spark, sf001):
             s.groupBy("session_date", "test_group").agg(F.count_distinct("session_id").alias("s"),
                                                          F.count_distinct("user_id").alias("u")).collect()}
     assert got == want
+
+
+def test_streaming_shop_ingest_restarts_without_copies(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from vantage.sources.ingest import clean_shop_events, stream_shop_events
+    events = spark.read.parquet(f"{sf001}/shop_events.parquet")
+    src, out, ckpt = _scratch(), f"{_scratch()}/events", f"{_scratch()}/ckpt"
+    first, second = events.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{src}/batch=1")
+    stream_shop_events(spark, src, out, ckpt).awaitTermination()
+    # The second delivery repeats some rows of the first and includes earlier days.
+    second.unionByName(first.limit(40)).write.parquet(f"{src}/batch=2")
+    stream_shop_events(spark, src, out, ckpt).awaitTermination()
+    stream_shop_events(spark, src, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).select("user_id", "event_dt", "event_name", "details",
+                                         F.col("event_date").cast("date"))
+    want = clean_shop_events(events)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0

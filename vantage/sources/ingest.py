@@ -24,7 +24,8 @@ def read_raw(spark: SparkSession, paths: str | list[str], schema: StructType | s
 
 def clean_shop_events(raw: DataFrame) -> DataFrame:
     """Product events only, one row per distinct event, with its calendar date."""
-    return (raw.where(F.col("event_name").isin(SHOP_EVENTS)).dropDuplicates()
+    return (raw.select("user_id", "event_dt", "event_name", "details")
+            .where(F.col("event_name").isin(SHOP_EVENTS)).dropDuplicates()
             .withColumn("event_date", F.to_date("event_dt")))
 
 
@@ -50,6 +51,36 @@ def ingest_shop_events(spark: SparkSession, paths: str | list[str], out_path: st
                          "written_rows")
 
 
+def stream_shop_events(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                       lateness: str | None = None, fmt: str = "parquet", available_now: bool = True):
+    """Incrementally ingest raw shop event files arriving under ``source``.
+
+    Only files not yet recorded in ``checkpoint`` are read; exact repeats are
+    removed by streaming deduplication, and the file sink writes day
+    partitions exactly once (its log lists committed files), so a restart
+    never adds copies.  Without ``lateness`` the deduplication state keeps
+    every distinct event, so a repeat of any age is dropped; with it (for
+    example ``"3 days"``) state is bounded and repeats arriving later than
+    that after the first copy may pass.  Returns the started query.
+    """
+    reader = spark.readStream.schema(SCHEMAS["shop_events"]).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    # Only the declared columns: folder names such as ``day=...`` must not make copies distinct.
+    events = (reader.load(source).select("user_id", "event_dt", "event_name", "details")
+              .where(F.col("event_name").isin(SHOP_EVENTS)))
+    if lateness:
+        events = events.withWatermark("event_dt", lateness).dropDuplicatesWithinWatermark()
+    else:
+        events = events.dropDuplicates()
+    writer = (events.withColumn("event_date", F.to_date("event_dt")).writeStream.format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint)
+              .partitionBy("event_date").outputMode("append"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def merge_by_key(existing: DataFrame | None, extract: DataFrame, key: str) -> DataFrame:
     """Upsert: rows of ``extract`` replace stored rows with the same key; others are kept."""
     incoming = extract.withColumn("_src", F.lit(1))
