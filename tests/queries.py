@@ -15,7 +15,7 @@ QUERIES = {
         "experiment_periods", "arm_balance", "participant_overlap", "null_share_by_event")},
     **{n: getattr(app_experiment, n) for n in (
         "arm_overlap", "covariate_balance", "daily_session_success_rate", "daily_registered_share",
-        "most_active_user_sessions", "impute_page_counter_mean", "sample_size_plan")},
+        "most_active_user_sessions", "impute_page_counter_mean", "sample_size_plan", "experiment_duration")},
     **{n: getattr(tickets, n) for n in (
         "ticket_orders_preparation", "cleaning_row_audit", "monthly_ticket_volume", "season_segment_mix",
         "season_ticket_price_change", "daily_ticket_activity", "weekday_ticket_profile", "region_leaderboard",
