@@ -99,3 +99,14 @@ def test_streaming_shop_ingest_restarts_without_copies(spark, sf001):
     want = clean_shop_events(events)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_session_merge_has_one_row_per_session(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from vantage.plans.ingest import session_extracts_merge
+    got = session_extracts_merge(spark, sf001)
+    src = spark.read.parquet(f"{sf001}/app_sessions.parquet").dropDuplicates()
+    assert got.count() == got.select("session_id").distinct().count() == src.count()
+    want = src.withColumn("period", F.when(F.col("test_group").isNull(), "history").otherwise("test"))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
