@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vantage.operators import metrics as M
 from vantage.operators.quality import null_profile as _null_profile
+from vantage.session import materialize
 from vantage.sources.tables import read_table
 
 
@@ -42,23 +43,32 @@ def daily_conversion(spark: SparkSession, root: str) -> DataFrame:
     return M.daily_conversion(_log(spark, root), "user_id", "log_date", _order())
 
 
-def monthly_order_value(spark: SparkSession, root: str) -> DataFrame:
+def _restaurant_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("rest_id").isNotNull())
+
+
+def monthly_order_value(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Per month: orders, commission revenue and commission per order."""
-    lines = M.order_lines(_log(spark, root))
+    lines = lines if lines is not None else M.order_lines(_log(spark, root))
     return M.monthly_order_value(lines, "log_date", "order_id", "revenue", "commission")
 
 
-def top_restaurants_by_ltv(spark: SparkSession, root: str) -> DataFrame:
+def top_restaurants_by_ltv(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """The three restaurants that earned most commission."""
-    lines = M.order_lines(_log(spark, root), extra_not_null=["rest_id"])
+    lines = _restaurant_lines(lines if lines is not None else M.order_lines(_log(spark, root)))
     ltv = M.entity_ltv(lines, ["rest_id"], "order_id", "revenue", "commission")
     return M.top_k(ltv, "ltv", ["rest_id"], 3).select("rank", "rest_id", "orders", "ltv")
 
 
-def top_dishes_of_top_restaurants(spark: SparkSession, root: str) -> DataFrame:
-    """The five dishes earning most commission within the two best restaurants."""
-    lines = M.order_lines(_log(spark, root), extra_not_null=["rest_id"])
-    top = M.top_items_of_top_entities(lines, "rest_id", "object_id", "order_id", "revenue", "commission", 2, 5)
+def top_dishes_of_top_restaurants(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    """The five dishes earning most commission within the two best restaurants.
+
+    The order lines are read twice (restaurant ranking, then their dishes),
+    so they are stored once unless given.
+    """
+    lines = lines if lines is not None else materialize(M.order_lines(_log(spark, root)), "order_lines")
+    top = M.top_items_of_top_entities(_restaurant_lines(lines), "rest_id", "object_id", "order_id", "revenue",
+                                      "commission", 2, 5)
     return top.select("rank", "rest_id", "object_id", "orders", "ltv")
 
 
@@ -93,15 +103,18 @@ def delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
 
     Combines the consistency gate, daily activity and conversion, monthly
     order value, top restaurants and dishes, retention and cohort retention.
+    The deduplicated order lines are stored once for the three order reports.
     """
+    lines = materialize(M.order_lines(_log(spark, root)), "order_lines")
     parts = [
         M.report_rows(delivery_log_validation(spark, root), "validation", ["rule"], ["rows", "share"]),
         M.report_rows(daily_active_users(spark, root), "daily_active_users", ["log_date"], ["dau"]),
         M.report_rows(daily_conversion(spark, root), "daily_conversion", ["log_date"], ["visitors", "buyers", "cr"]),
-        M.report_rows(monthly_order_value(spark, root), "monthly_order_value", ["month"],
+        M.report_rows(monthly_order_value(spark, root, lines), "monthly_order_value", ["month"],
                       ["orders", "commission_revenue", "avg_check"]),
-        M.report_rows(top_restaurants_by_ltv(spark, root), "top_restaurants", ["rank", "rest_id"], ["orders", "ltv"]),
-        M.report_rows(top_dishes_of_top_restaurants(spark, root), "top_dishes", ["rank", "rest_id", "object_id"],
+        M.report_rows(top_restaurants_by_ltv(spark, root, lines), "top_restaurants", ["rank", "rest_id"],
+                      ["orders", "ltv"]),
+        M.report_rows(top_dishes_of_top_restaurants(spark, root, lines), "top_dishes", ["rank", "rest_id", "object_id"],
                       ["orders", "ltv"]),
         M.report_rows(retention_curve(spark, root), "retention_curve", ["day_since"],
                       ["retained_users", "retention_rate"]),
