@@ -1,8 +1,10 @@
 """Quantiles, global ranks and rank tests that stay distributed.
 
-Linear quantiles use Spark's exact ``percentile`` aggregate (partial maps of
-value counts are merged per group), discrete ones ``percentile_disc``, and the
-bounded-error variants ``percentile_approx``.
+Exact quantiles (linear or discrete) are found in two passes with bounded
+memory: a ``percentile_approx`` sketch brackets each target rank, then only
+the values inside the bracket are ranked exactly.  Spark's map-based
+``percentile`` / ``percentile_disc`` remain available for inputs with few
+distinct values, and ``approx_quantiles`` serves bounded-error reports.
 
 Ordering a whole column (rank sums, equal-count tiers) must not pull every
 row into one task, which an unpartitioned window would do.  ``prefix_totals``
