@@ -110,3 +110,17 @@ def test_session_merge_has_one_row_per_session(spark, sf001):
     assert got.count() == got.select("session_id").distinct().count() == src.count()
     want = src.withColumn("period", F.when(F.col("test_group").isNull(), "history").otherwise("test"))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_clear_stored_removes_only_folders_made_here(spark):
+    from pathlib import Path
+
+    from vantage.session import clear_stored, materialize
+    keep = Path(_scratch()) / "keep.txt"
+    keep.write_text("not made by the library")
+    stored = materialize(spark.range(10), "probe")
+    assert stored.count() == 10
+    where = stored.inputFiles()[0].replace("file:", "")
+    assert Path(where).exists()
+    assert clear_stored(spark) >= 1
+    assert not Path(where).exists() and keep.exists()

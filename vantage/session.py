@@ -56,9 +56,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Folders this process created below the checkpoint root, for ``clear_stored``.
+_CREATED: list[str] = []
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    _CREATED.append(path)
+    return path
+
+
+def clear_stored(spark: SparkSession) -> int:
+    """Delete the folders this process created with ``fresh_dir`` (stored intermediates, run tables).
+
+    Call it once the DataFrames read from them are no longer needed.  Only
+    folders made here in this run are removed, never a path that came from
+    an argument or a setting.  Returns the number of folders deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    deleted = 0
+    while _CREATED:
+        path = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path) and fs.delete(path, True):
+            deleted += 1
+    return deleted
 
 
 def materialize(df: DataFrame, job: str = "stored") -> DataFrame:
