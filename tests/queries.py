@@ -21,7 +21,7 @@ QUERIES = {
         "season_ticket_price_change", "daily_ticket_activity", "weekday_ticket_profile", "region_leaderboard",
         "partner_leaderboard", "user_order_frequency", "ticket_device_balance", "column_profile", "numeric_summary",
         "categorical_domains", "revenue_rule_violations", "revenue_box_stats", "revenue_iqr_outliers",
-        "revenue_percentile_of_score", "recomputed_order_gaps")},
+        "revenue_percentile_of_score", "recomputed_order_gaps", "ticket_currency_monthly_revenue")},
     **{n: getattr(quality, n) for n in ("duplicate_report", "key_uniqueness")},
     **{n: getattr(game, n) for n in (
         "payer_share", "purchase_amount_summary", "payer_purchase_activity", "item_popularity",

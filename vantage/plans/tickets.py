@@ -153,6 +153,15 @@ def season_segment_mix(spark: SparkSession, root: str, prepared: DataFrame | Non
             .select("dimension", "segment", *[F.col(s).cast("double") for s in SEASONS]))
 
 
+def ticket_currency_monthly_revenue(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Per currency and month: prepared orders, revenue as paid, revenue in roubles and orders without a rate."""
+    p = prepared if prepared is not None else prepared_orders(spark, root)
+    return (p.groupBy("currency_code", "month")
+            .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"),
+                 F.sum("revenue_rub").alias("revenue_rub"),
+                 F.count_if(F.col("revenue_rub").isNull()).alias("orders_without_rate")))
+
+
 def season_ticket_price_change(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Mean one-ticket revenue per event type in summer and autumn and its percent change."""
     p = prepared if prepared is not None else prepared_orders(spark, root)
