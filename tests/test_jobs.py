@@ -124,3 +124,15 @@ def test_clear_stored_removes_only_folders_made_here(spark):
     assert Path(where).exists()
     assert clear_stored(spark) >= 1
     assert not Path(where).exists() and keep.exists()
+
+
+def test_streaming_dau_with_lateness_bound_matches_batch_when_rows_are_in_bound(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/delivery_log.parquet")
+    src, state = _scratch(), _scratch()
+    log.write.parquet(f"{src}/delivery_log.parquet")
+    updates = monitors.daily_active_updates(
+        spark.readStream.schema(log.schema).parquet(f"{src}/delivery_log.parquet"), allowed_lateness="3650 days")
+    monitors.start_update_log(updates, f"{state}/table", f"{state}/ckpt").awaitTermination()
+    got = {r.log_date: r.dau for r in monitors.current_table(spark, f"{state}/table", ["log_date"], ["dau"]).collect()}
+    want = {r.log_date: r.dau for r in daily_active_users(spark, sf001).collect()}
+    assert got == want
