@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import bpe, exact, lengths, quality, secrets, warc
+from vantage.llm import bpe, contamination, exact, lengths, licenses, quality, secrets, warc
 from vantage.session import fresh_dir
 
 
@@ -13,6 +13,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the best matching run of words."""
+    return contamination.leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document, with coverage and position."""
+    return licenses.find_notices(_table(spark, folder, "documents"))
+
+
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page as WARC and read the archives back: what was stored whole and what refers to it."""
     target = fresh_dir(spark, "archives")
