@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import bpe, contamination, exact, lengths, licenses, quality, secrets, warc
+from vantage.llm import bpe, contamination, exact, lengths, licenses, near, quality, secrets, warc
 from vantage.session import fresh_dir
 
 
@@ -50,6 +50,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to 80 percent or more."""
+    return near.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
+
+
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, access keys and hex keys in every document, also behind URL, Unicode, base64 and compressed layers."""
     spans = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
