@@ -93,7 +93,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     ``least_percent`` / 100; a component has all documents that links connect, and
     the one with the smallest key is kept.  A text shorter than a shingle is one
     shingle; null and empty texts have none and link with nothing.  Repeated
-    rows are copies of each other.  Keys may repeat but shouldn't be null.
+    rows are copies of each other.  Keys may repeat.  Rows without a key are
+    only grouped with equal sets of shingles.
     """
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -138,4 +139,4 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     groups = nodes.select("digest", "node").join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "key")
     return signed.join(groups, "digest", "left").select(
-        F.col("key").alias(key), "n_shingles", component.alias("component_id"), (F.col("key") == component).alias("kept"))
+        F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept"))

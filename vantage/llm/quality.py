@@ -128,18 +128,18 @@ def margins(column: pa.Array, model: Model) -> np.ndarray:
     return np.bincount(owner, scales * model.weights[slots], len(column)) / np.maximum(norms, 1e-9) + model.bias
 
 
-def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1: how likely a text has label 1.  Null texts count as empty.
+def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
+    """Add column ``into``, from 0 to 1: how likely a text has label 1.  Null texts count as empty.
 
-    All columns stay; an older ``score`` column is replaced.
+    All other columns stay; an older column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [c for c in docs.columns if c != "score"]
+    names = [c for c in docs.columns if c != into]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, text):
             scores = 1 / (1 + np.exp(-SLOPE * margins(batch[text], shared.value)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, into])
 
     rows = docs.select(names)
-    return rows.mapInArrow(run, StructType([*rows.schema, StructField("score", DoubleType())]))
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField(into, DoubleType())]))

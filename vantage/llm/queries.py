@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import bpe, contamination, exact, lengths, licenses, near, quality, secrets, warc
+from vantage.llm import bpe, contamination, exact, lengths, licenses, near, quality, repeats, secrets, warc
 from vantage.session import fresh_dir
 
 
@@ -50,6 +50,12 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once in the corpus."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 80 percent or more."""
     return near.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
