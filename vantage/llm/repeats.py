@@ -29,7 +29,7 @@ from vantage.session import materialize
 
 LENGTH = 400
 #: Different contexts of one anchor that a task compares at once.
-CONTEXTS_PER_TASK = 2000
+CONTEXTS_PER_TASK = 1 << 15
 #: Bytes of contexts that are sorted together.
 BLOCK_BYTES = 8 << 20
 
@@ -195,13 +195,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
     spot = f"key {kind}, print long, first long, windows int, offset int, anchor long, context long"
     found = materialize(rows.mapInArrow(_context_finder(length), spot), "contexts")
     anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("low"), F.max("context").alias("high")).where("n > 1")
-    shared = materialize(found.join(anchors.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "anchor"), "contexts")
+    # Stored before the join, whose hot keys Spark can then split.
+    anchors = materialize(anchors.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "contexts")
+    shared = materialize(found.join(anchors, "anchor"), "contexts")
 
     # Contexts of anchors that have several: whole copies are settled, one of each is compared with the others.
     mixed = shared.where("not alike")
     spots = F.struct("key", "print", "first", "windows", "offset")
     different = materialize(mixed.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("copies"), F.any_value(spots).alias("spot")), "contexts")
-    parts = different.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / CONTEXTS_PER_TASK).alias("parts"))
+    parts = materialize(different.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / CONTEXTS_PER_TASK).alias("parts")), "contexts")
     compared = different.join(parts, "anchor").select(
         "anchor", F.pmod("context", "parts").alias("part"), "parts", "copies", "spot.*")
     same_text = lambda other: rows["key"].eqNullSafe(other["key"]) & (rows["print"] == other["print"])
