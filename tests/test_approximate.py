@@ -36,13 +36,12 @@ def test_approximate_dau_within_five_percent(spark, sf001):
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-def test_sketch_path_within_five_percent_on_large_days(spark):
+def test_sketch_within_five_percent_on_large_days(spark):
     from pyspark.sql import functions as F
 
     from vantage.operators.metrics import approx_daily_active_users
     # Generated log: two days with 60,000 and 120,000 distinct users, each user several rows.
     log = (spark.range(0, 540_000).select((F.col("id") % 180_000).alias("user"),
                                           F.when(F.col("id") % 180_000 < 60_000, "d1").otherwise("d2").alias("day")))
-    got = {r.day: r.dau_estimate for r in approx_daily_active_users(log, "user", "day", F.lit(True),
-                                                                     exact_below=0).collect()}
+    got = {r.day: r.dau_estimate for r in approx_daily_active_users(log, "user", "day", F.lit(True)).collect()}
     assert abs(got["d1"] - 60_000) <= 3_000 and abs(got["d2"] - 120_000) <= 6_000

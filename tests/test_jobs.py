@@ -1,10 +1,13 @@
 """Jobs that write tables or keep state: reruns, restarts and upserts."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
 
 from vantage.plans.delivery import daily_active_users
+from vantage.functions.stats import pooled_z
+from vantage.operators import billing
 from vantage.sources.ingest import SnapshotTable, ingest_shop_events, merge_by_key
 from vantage.streaming import monitors
 
@@ -22,6 +25,33 @@ def test_shop_ingest_rerun_is_idempotent(spark, sf001):
     assert first.marker_rows > 0 and first.repeated_rows > 0
 
 
+def test_shop_ingest_keeps_stored_events_of_a_late_file(spark):
+    schema = "user_id string, event_dt string, event_name string, details string"
+    load = lambda rows, name: spark.createDataFrame(rows, schema).withColumn("event_dt", F.to_timestamp_ntz("event_dt")).write.parquet(f"{root}/{name}")
+    root = _scratch()
+    load([("u1", "2025-12-01 10:00:00", "login", None), ("u2", "2025-12-01 11:00:00", "login", None)], "first")
+    load([("u1", "2025-12-01 10:00:00", "login", None), ("u3", "2025-12-01 09:00:00", "login", None),
+          ("u3", "2025-12-01 09:00:00", "login", None), ("u1", "2025-12-02 10:00:00", "login", None)], "late")
+    ingest_shop_events(spark, f"{root}/first", f"{root}/out")
+    counts = ingest_shop_events(spark, f"{root}/late", f"{root}/out").first()
+    assert (counts.raw_rows, counts.repeated_rows, counts.written_rows) == (4, 1, 3)
+    days = [str(r.event_date) for r in spark.read.parquet(f"{root}/out").collect()]
+    assert sorted(days) == ["2025-12-01"] * 3 + ["2025-12-02"]
+
+
+def test_usage_minutes_do_not_depend_on_row_order(spark):
+    parts = [0.1] * 10 + [407.3, 0.7]
+    for order in (parts, parts[::-1], sorted(parts)):
+        rows = spark.createDataFrame([(1, "minutes", datetime.date(2025, 1, 2), x) for x in order],
+                                     "user_id long, meter string, record_date date, amount double").coalesce(1)
+        assert billing.monthly_usage(rows).first().amount == billing.usage_wide(rows).first().minutes == 409
+
+
+def test_z_is_null_for_an_empty_test(spark):
+    none = spark.sql("select 0L as n")
+    assert none.select(pooled_z(F.col("n"), F.col("n"), F.col("n"), F.col("n"))).first()[0] is None
+
+
 def test_merge_replaces_and_keeps(spark):
     old = spark.createDataFrame([("s1", 1), ("s2", 2)], "k string, v int")
     new = spark.createDataFrame([("s2", 20), ("s3", 3), ("s3", 3)], "k string, v int")

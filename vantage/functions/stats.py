@@ -76,8 +76,8 @@ def pooled_z(success1: Column, n1: Column, success2: Column, n2: Column) -> Colu
 
     Null when an arm is empty or the pooled rate is 0 or 1.
     """
-    p = (success1 + success2) / (n1 + n2)
-    rate1 = success1 / n1
-    rate2 = success2 / n2
+    p = F.try_divide(success1 + success2, n1 + n2)
+    rate1 = F.try_divide(success1, n1)
+    rate2 = F.try_divide(success2, n2)
     ok = (n1 > 0) & (n2 > 0) & (p > 0) & (p < 1)
     return F.when(ok, (rate1 - rate2) / F.sqrt(p * (1 - p) * (F.lit(1.0) / n1 + F.lit(1.0) / n2)))

@@ -8,7 +8,7 @@ aggregates joined back together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.calendar import month_start
@@ -31,15 +31,20 @@ def usage_records(calls: DataFrame, internet: DataFrame, messages: DataFrame) ->
                                          F.lit(1.0).alias("amount"))))
 
 
+def exact_minutes(amount: Column) -> Column:
+    """Minutes as decimals, whose sum doesn't depend on row order and so rounds up to the same whole minute."""
+    return amount.cast("decimal(18,6)")
+
+
 def monthly_usage(records: DataFrame) -> DataFrame:
     """Per (meter, user_id, month): ceil of summed minutes, summed MB or message count.
 
     The monthly minute total is rounded up as a whole, not call by call.
     """
     agg = (records.groupBy("meter", "user_id", month_start(F.col("record_date")).alias("month"))
-           .agg(F.sum("amount").alias("_s")))
+           .agg(F.sum("amount").alias("_s"), F.sum(exact_minutes(F.col("amount"))).alias("_minutes")))
     return agg.select("meter", "user_id", "month",
-                      F.when(F.col("meter") == "minutes", F.ceil("_s").cast("double"))
+                      F.when(F.col("meter") == "minutes", F.ceil("_minutes").cast("double"))
                       .otherwise(F.col("_s")).alias("amount"))
 
 
@@ -47,7 +52,7 @@ def usage_wide(records: DataFrame) -> DataFrame:
     """One row per (user_id, month) with any record; an unused service stays null."""
     meter = F.col("meter")
     return (records.groupBy("user_id", month_start(F.col("record_date")).alias("month"))
-            .agg(F.ceil(F.sum(F.when(meter == "minutes", F.col("amount")))).cast("bigint").alias("minutes"),
+            .agg(F.ceil(F.sum(F.when(meter == "minutes", exact_minutes(F.col("amount"))))).cast("bigint").alias("minutes"),
                  F.sum(F.when(meter == "mb", F.col("amount"))).alias("mb"),
                  F.sum(F.when(meter == "messages", F.lit(1))).cast("bigint").alias("messages")))
 

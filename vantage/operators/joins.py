@@ -1,12 +1,8 @@
 """Joining per-group statistics back to fact rows.
 
-Thresholds, means and bounds computed per group are small when groups are
-few (currencies, regions, devices) but nothing guarantees that in general.
-``join_group_stats`` stores the statistics once, counts them, and broadcasts
-them only when the count is within ``max_rows``; beyond that it falls back to
-a shuffle join, where adaptive execution can still split skewed keys.  A
-broadcast avoids shuffling the fact rows by group key, which would send a
-dominant group to a single task.
+Thresholds, means and bounds computed per group are stored once.  Spark knows the
+stored table's size in bytes, so it broadcasts a small one, which leaves the fact
+rows where they are, and otherwise shuffles and splits skewed groups.
 """
 
 from __future__ import annotations
@@ -18,11 +14,9 @@ from pyspark.sql import functions as F
 
 from vantage.session import materialize
 
-MAX_BROADCAST_ROWS = 200_000
-
 
 def join_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], how: str = "inner",
-                     null_safe: bool = False, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     null_safe: bool = False) -> DataFrame:
     """Join ``stats`` (one row per group) to ``rows`` on ``keys``.
 
     ``null_safe`` makes a null key match a null key (a null group).  The
@@ -30,14 +24,11 @@ def join_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], how
     """
     keys = list(keys)
     stored = materialize(stats, "group_stats")
-    small = stored.limit(max_rows + 1).count() <= max_rows
     if not keys:
         raise ValueError("use a scalar subquery for statistics without groups")
     if not null_safe:
-        right = F.broadcast(stored) if small else stored
-        return rows.join(right, keys, how)
+        return rows.join(stored, keys, how)
     renamed = stored.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
                             *[c for c in stored.columns if c not in keys])
-    right = F.broadcast(renamed) if small else renamed
-    cond = [rows[k].eqNullSafe(right[f"_key{i}"]) for i, k in enumerate(keys)]
-    return rows.join(right, cond, how).drop(*[f"_key{i}" for i in range(len(keys))])
+    cond = [rows[k].eqNullSafe(renamed[f"_key{i}"]) for i, k in enumerate(keys)]
+    return rows.join(renamed, cond, how).drop(*[f"_key{i}" for i in range(len(keys))])

@@ -25,23 +25,15 @@ def daily_active_users(events: DataFrame, user: str, day: str | Sequence[str], a
 
 
 def approx_daily_active_users(events: DataFrame, user: str, day: str, active: Column,
-                              rsd: float = 0.01, exact_below: int = 100_000,
-                              name: str = "dau_estimate") -> DataFrame:
-    """Daily active users from a HyperLogLog++ sketch (relative standard deviation ``rsd``).
-
-    On a small day a single hash collision is already a large relative
-    error, so days whose estimate is below ``exact_below`` are counted
-    exactly in a second pass restricted to those days; large days keep the
-    sketch, whose error there is a small fraction of the count.  The exact
-    pass only touches the small days, so its cost does not grow with the
-    large ones.
+                              precision: int = 14, name: str = "dau_estimate") -> DataFrame:
+    """Daily active users from one HyperLogLog sketch per day.
+
+    A sketch has ``2**precision`` buckets, so its size is bounded, and an error
+    of about ``1.04 / 2**(precision / 2)``: 0.8% by default.  Days with few
+    users are kept as a list within the sketch and come out exact.
     """
-    rows = events.where(active)
-    sketch = rows.groupBy(day).agg(F.approx_count_distinct(user, rsd).cast("bigint").alias(name))
-    small = sketch.where(F.col(name) < exact_below).select(day)
-    exact = (rows.join(small, day, "left_semi").groupBy(day)
-             .agg(F.count_distinct(user).alias(name)))
-    return sketch.where(F.col(name) >= exact_below).unionByName(exact)
+    return events.where(active).groupBy(day).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, precision)).alias(name))
 
 
 def daily_conversion(events: DataFrame, user: str, day: str, converted: Column,

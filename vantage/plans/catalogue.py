@@ -19,7 +19,6 @@ from vantage.operators.metrics import report_rows
 RATING_REPLACEMENTS = {"K-A": "Unknown"}
 MISSING_SCORE = -1.0
 MISSING_RATING = "Unknown"
-FIRST_YEAR, LAST_YEAR = 2000, 2013
 CATALOGUE_COLUMNS = ["name", "platform", "year_of_release", "genre", "na_sales", "eu_sales", "jp_sales",
                      "other_sales", "critic_score", "user_score", "rating", "user_score_group", "critic_score_group"]
 
@@ -31,7 +30,7 @@ def score_band(score: F.Column, high: float, medium: float, top: float) -> F.Col
 
 
 def prepare_catalogue(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean a raw catalogue; return (cleaned rows, rows kept after each step)."""
+    """Clean a raw catalogue of all years; return (cleaned rows, rows kept after each step)."""
     df = snake_case_columns(raw)
     df = df.select(
         strip_text("name").alias("name"), strip_text("platform").alias("platform"),
@@ -51,11 +50,10 @@ def prepare_catalogue(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
              .withColumn("critic_score", F.col("critic_score").cast("int"))
              .withColumn("name", F.lower("name")))
     unique = dated.dropDuplicates()
-    period = unique.where(F.col("year_of_release").between(FIRST_YEAR, LAST_YEAR))
-    banded = (period.withColumn("user_score_group", score_band(F.col("user_score"), 8, 3, 10))
+    banded = (unique.withColumn("user_score_group", score_band(F.col("user_score"), 8, 3, 10))
               .withColumn("critic_score_group", score_band(F.col("critic_score"), 80, 30, 100))
               .select(*CATALOGUE_COLUMNS))
-    counts = [("input", raw), ("named", named), ("dated", dated), ("deduplicated", unique), ("period", period)]
+    counts = [("input", raw), ("named", named), ("dated", dated), ("deduplicated", unique)]
     audit = counts[0][1].select(F.count("*").alias("input"))
     for name, frame in counts[1:]:
         audit = audit.withColumn(name, frame.select(F.count("*")).scalar())
@@ -64,6 +62,11 @@ def prepare_catalogue(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return banded, audit
 
 
+def released_between(cleaned: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The cleaned catalogue's games of some years, for reports on one period."""
+    return cleaned.where(F.col("year_of_release").between(first_year, last_year))
+
+
 def catalogue_preparation(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
     """Clean ``raw``, write the table to ``out_path`` and return the stored rows."""
     cleaned, _ = prepare_catalogue(raw)

@@ -14,22 +14,17 @@ SESSION_COLUMNS = ["session_id", "user_id", "session_date", "session_start_ts",
 
 
 def shop_events_ingest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Ingest the raw shop events (twice, to show reruns add nothing) and return the written table."""
+    """Ingest the raw shop events and return the written table."""
     out = out_path or f"{fresh_dir(spark, 'shop_events')}/table"
-    for _ in range(2):
-        ingest_shop_events(spark, table_path(root, "shop_events"), out)
+    ingest_shop_events(spark, table_path(root, "shop_events"), out)
     return spark.read.parquet(out).select("user_id", "event_dt", "event_name", "details",
                                           F.col("event_date").cast("date"))
 
 
 def session_extracts_merge(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Merge the history and test extracts into one session table keyed by session_id.
-
-    The test extract is merged twice; the second merge changes nothing.
-    """
+    """Merge the history and test extracts into one session table keyed by session_id."""
     sessions = with_period(read_table(spark, root, "app_sessions"))
     table = SnapshotTable(spark, out_path or f"{fresh_dir(spark, 'sessions')}/table", "session_id")
     table.merge(sessions.where(F.col("period") == "history"))
     table.merge(sessions.where(F.col("period") == "test"))
-    table.merge(sessions.where(F.col("period") == "test"))
     return table.current().select(*SESSION_COLUMNS)

@@ -1,6 +1,6 @@
 -- Usage per meter, subscriber and calendar month.
 SELECT 'minutes' AS meter, user_id, CAST(date_trunc('month', call_date) AS DATE) AS month,
-       CAST(ceil(sum(duration)) AS DOUBLE) AS amount
+       CAST(ceil(sum(CAST(duration AS DECIMAL(18,6)))) AS DOUBLE) AS amount
 FROM calls GROUP BY ALL
 UNION ALL
 SELECT 'mb', user_id, CAST(date_trunc('month', session_date) AS DATE), sum(mb_used)

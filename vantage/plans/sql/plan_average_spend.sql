@@ -1,6 +1,6 @@
 -- Active subscribers billed and their mean monthly cost per plan.
 WITH m AS (
-  SELECT user_id, CAST(date_trunc('month', call_date) AS DATE) AS month, CAST(ceil(sum(duration)) AS BIGINT) AS minutes
+  SELECT user_id, CAST(date_trunc('month', call_date) AS DATE) AS month, CAST(ceil(sum(CAST(duration AS DECIMAL(18,6)))) AS BIGINT) AS minutes
   FROM calls GROUP BY ALL),
 i AS (
   SELECT user_id, CAST(date_trunc('month', session_date) AS DATE) AS month, sum(mb_used) AS mb

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vantage.session import materialize
 from vantage.sources.tables import SCHEMAS
 
 # Shop product events; other names are campaign markers.
@@ -31,26 +32,36 @@ def clean_shop_events(raw: DataFrame) -> DataFrame:
 
 def ingest_shop_events(spark: SparkSession, paths: str | list[str], out_path: str,
                        fmt: str = "parquet") -> DataFrame:
-    """Write cleaned shop events partitioned by event_date; return counts of dropped rows.
+    """Add cleaned shop events to a table partitioned by event_date; return counts of this load.
 
-    The written day partitions are replaced as a whole (dynamic partition
-    overwrite), so running the job again over the same files, or after a
-    failure, leaves exactly one copy of every event.
+    A load may hold late events of stored days.  The stored rows of its days
+    are read, merged with the new ones without repeats and staged; only then
+    are those day partitions replaced.  Running the job again over the same
+    files, or after a failure, leaves exactly one copy of every event.
     """
     raw = read_raw(spark, paths, SCHEMAS["shop_events"], fmt)
-    clean = clean_shop_events(raw)
+    clean = materialize(clean_shop_events(raw), "shop_load")
+    merged = clean
+    if _table_exists(spark, out_path):
+        stored = spark.read.schema(clean.schema).parquet(out_path)
+        merged = clean.unionByName(stored.join(clean.select("event_date").distinct(), "event_date", "left_semi")).distinct()
+    staged = materialize(merged, "shop_days")
     # Range slices on (day, time) keep every write task the same size even when
     # one day holds most events, while each task still covers only a few days.
-    (clean.repartitionByRange("event_date", "event_dt").write.mode("overwrite")
+    (staged.repartitionByRange("event_date", "event_dt").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out_path))
     product = F.col("event_name").isin(SHOP_EVENTS)
-    written = spark.read.parquet(out_path).select(F.count("*")).scalar()
     counts = raw.agg(F.count("*").alias("raw_rows"), F.count_if(~product).alias("marker_rows"),
-                     F.count_if(product).alias("_product")).withColumn("written_rows", written)
+                     F.count_if(product).alias("_product")).withColumn("written_rows", clean.select(F.count("*")).scalar())
     return counts.select("raw_rows", "marker_rows", (F.col("_product") - F.col("written_rows")).alias("repeated_rows"),
                          "written_rows")
 
 
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def stream_shop_events(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                        lateness: str | None = None, fmt: str = "parquet", available_now: bool = True):
     """Incrementally ingest raw shop event files arriving under ``source``.

@@ -86,7 +86,7 @@ def monthly_usage_updates(calls: DataFrame, internet: DataFrame, messages: DataF
                                             F.lit(None).cast("double").alias("_min"),
                                             F.lit(None).cast("double").alias("_mb"), F.lit(1).alias("_msg"))))
     return (records.groupBy("user_id", F.trunc("d", "month").alias("month"))
-            .agg(F.sum("_min").alias("minutes_total"), F.sum("_mb").alias("mb"),
+            .agg(F.sum(F.col("_min").cast("decimal(18,6)")).alias("minutes_total"), F.sum("_mb").alias("mb"),
                  F.sum("_msg").cast("bigint").alias("messages")))
 
 
