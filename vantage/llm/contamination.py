@@ -75,14 +75,33 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(left, right).sum() / np.maximum(left, right).sum())
 
 
-def find_items(texts: pa.Array, index: dict[int, Items], known: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+class Known(NamedTuple):
+    """All shingles of the items: a table of their low bits for a first look, and their values in order."""
+
+    table: np.ndarray
+    values: np.ndarray
+
+    def find(self, shingles: np.ndarray) -> np.ndarray:
+        """Positions of the shingles that some item has."""
+        near = np.flatnonzero(self.table[(shingles & np.uint64(len(self.table) - 1)).astype(np.int64)])
+        return near[np.isin(shingles[near], self.values)]
+
+
+def known_shingles(index: dict[int, Items]) -> Known:
+    values = np.unique(np.concatenate([s for group in index.values() for s in group.shingles]))
+    table = np.zeros(1 << _KNOWN_BITS, bool)
+    table[(values & np.uint64(len(table) - 1)).astype(np.int64)] = True
+    return Known(table, values)
+
+
+def find_items(texts: pa.Array, index: dict[int, Items], known: Known) -> Iterator[tuple[int, int, float, int, int]]:
     """Matches as (text, item, similarity, first word, words): the best window for each text and item.
 
-    ``known`` marks the low bits of the items' shingles.  A window without any
-    of these shingles has similarity 0, so fingerprints are only made near them.
+    A window without any shingle of an item has similarity 0, so fingerprints
+    are only made near such shingles.
     """
     shingles, offsets = hash_shingles(hash_words(texts, SPACES + PUNCTUATION), WORDS_PER_SHINGLE)
-    hits = np.flatnonzero(known[(shingles & np.uint64((1 << _KNOWN_BITS) - 1)).astype(np.int64)])
+    hits = known.find(shingles)
     if not len(hits):
         return
     owner = np.searchsorted(offsets, hits, side="right") - 1
@@ -129,9 +148,7 @@ def _search(docs: DataFrame, items: pd.DataFrame, kinds: tuple[str, str]) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, ids = shared.value
         index = index_items(texts)
-        known = np.zeros(1 << _KNOWN_BITS, bool)
-        for group in index.values():
-            known[(np.concatenate(group.shingles) & np.uint64((1 << _KNOWN_BITS) - 1)).astype(np.int64)] = True
+        known = known_shingles(index) if index else None
         for batch in bounded_slices(batches, "text") if index else ():
             if found := [*find_items(batch["text"], index, known)]:
                 text, item, alike, first, words = zip(*found, strict=True)
