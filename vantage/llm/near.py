@@ -9,8 +9,9 @@
    for members that are still apart; what no pivot joins is then compared with
    every member of the bucket outside its own component.
 
-So a group of alike documents costs about one comparison per member instead of
-one per pair, and no candidate pair between two components goes unchecked.
+So members linked with a pivot cost one comparison each, and no candidate pair
+between two components goes unchecked.  Members that no pivot joins cost one per
+neighbour, which is quadratic in a large group of loosely alike documents.
 """
 
 from __future__ import annotations
