@@ -96,7 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", key:
     rows of one class only, the margin has that class's sign or is 0.
     """
     marks = labels.select(labels[key].alias("k"), labels[label].cast("int").alias("label")).where("label in (0, 1)")
-    rows = (docs.select(docs[key].alias("key"), docs[text].alias("text")).join(marks, F.col("key") == F.col("k"))
+    # Labels grow with the corpus, so they are merged at every size and never broadcast.
+    rows = (docs.select(docs[key].alias("key"), docs[text].alias("text")).join(marks.hint("merge"), F.col("key") == F.col("k"))
             .select("label", F.xxhash64("key").bitwiseAND(0xFFFFF).cast("int").alias("pick"), "text"))
     stored = materialize(rows.mapInArrow(_features, "label int, pick int, slots array<int>"), "features")
     counts = (stored.select("label", F.explode("slots").alias("slot")).groupBy("slot")
