@@ -1,12 +1,13 @@
 """Query name -> library function, for tests that compare queries with their SQL."""
 
-from vantage.plans import app_experiment, billing, delivery, game, listings, quality, shop_experiment, tickets
+from vantage.plans import app_experiment, billing, deals, delivery, game, listings, quality, shop_experiment, tickets
 
 QUERIES = {
     **{n: getattr(billing, n) for n in (
         "monthly_usage", "usage_wide", "activity_months", "active_subscriber_share", "plan_overage",
         "plan_average_spend", "plan_overpayment", "multi_plan_subscribers", "peak_daily_call_usage",
-        "usage_rule_violations", "usage_records_validation", "subscriber_billing", "plan_usage_profile")},
+        "usage_rule_violations", "usage_records_validation", "subscriber_billing", "plan_usage_profile",
+        "subscriber_billing_checks")},
     **{n: getattr(delivery, n) for n in (
         "daily_active_users", "daily_conversion", "monthly_order_value", "top_restaurants_by_ltv",
         "top_dishes_of_top_restaurants", "retention_curve", "cohort_retention", "delivery_log_validation",
@@ -26,5 +27,6 @@ QUERIES = {
     **{n: getattr(game, n) for n in (
         "payer_share", "purchase_amount_summary", "payer_purchase_activity", "item_popularity",
         "segment_purchase_funnel", "purchase_frequency_tiers")},
+    **{n: getattr(deals, n) for n in ("education_gap_by_company_size", "yearly_round_sizes")},
     **{n: getattr(listings, n) for n in ("listing_duration_segments", "listing_seasonality")},
 }

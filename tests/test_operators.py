@@ -168,7 +168,18 @@ def test_split_and_completeness_count_people_once(spark):
     education = spark.createDataFrame([(10, 1), (11, 1), (12, 3)], "id long, person_id long")
     got = {r.size_band: (r.companies, r.mean_no_education_share)
            for r in completeness_by_size(people, education, "company_id", "id", "person_id").collect()}
-    assert got == {"2": (1, 0.5), "1": (1, 0.0)}
+    assert got == {"2": (1, 0.5), "1": (1, 0.0), "3-10": (0, None), "11+": (0, None)}
+
+
+def test_localities_are_ranked_by_closed_listings(spark):
+    from vantage.operators.market import locality_ranking
+    # Days on the market per listing; open listings have none.
+    days = {"north": [10, 20, None], "south": [30, 40, 50], "east": [5, 5, None, None], "west": [1, 1]}
+    rows = [(place, d, 2.0, 10.0) for place, all_days in days.items() for d in all_days]
+    frame = spark.createDataFrame(rows, "locality string, days int, area double, price double")
+    got = {r.locality: (r.closed_rank, r.listings, r.closed_listings, r.avg_days, r.avg_price_per_area)
+           for r in locality_ranking(frame, min_count=3).collect()}
+    assert got == {"south": (1, 3, 3, 40.0, 5.0), "north": (2, 3, 2, 15.0, 5.0), "east": (2, 4, 2, 5.0, 5.0)}
 
 
 def test_token_price_deals_and_category_spread(spark):

@@ -23,6 +23,12 @@ def normalize_text(col: Column | str) -> Column:
     return F.lower(strip_text(col))
 
 
+def iso_date(col: Column | str) -> Column:
+    """The date of a ``yyyy-mm-dd`` text, white space around it aside; null for other text and days that don't exist."""
+    text = strip_text(col)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
+
+
 def snake_case(name: str) -> str:
     """Trim, lower-case and join the parts of a header with underscores."""
     parts = re.split(r"[\s\-]+", name.strip().lower())

@@ -35,9 +35,11 @@ def yearly_median_volume(rounds: DataFrame, day: str, amount: str, min_count: in
 
 
 def completeness_by_size(people: DataFrame, education: DataFrame, entity: str, member: str,
-                         edu_member: str) -> DataFrame:
+                         edu_member: str, bands: Sequence[tuple[int, int | None, str]] = SIZE_BANDS) -> DataFrame:
     """Mean per-company share of staff without an education record, by company size band.
 
+    Every band has a row; one without companies has a count of 0 and a null mean.
+
     People are reduced to one row each before counting, so several education
     records of one person do not inflate the headcount.
     """
@@ -46,9 +48,12 @@ def completeness_by_size(people: DataFrame, education: DataFrame, entity: str, m
              .join(educated, member, "left"))
     per_company = staff.groupBy(entity).agg(F.count("*").alias("staff"),
                                             F.avg(F.col("_edu").isNull().cast("int")).alias("no_education_share"))
-    banded = per_company.withColumn("size_band", closed_ranges(F.col("staff"), SIZE_BANDS))
-    return banded.groupBy("size_band").agg(F.count("*").alias("companies"),
-                                           F.avg("no_education_share").alias("mean_no_education_share"))
+    banded = per_company.withColumn("size_band", closed_ranges(F.col("staff"), bands))
+    found = banded.groupBy("size_band").agg(F.count("*").alias("companies"),
+                                            F.avg("no_education_share").alias("mean_no_education_share"))
+    labels = people.sparkSession.range(1).select(F.explode(F.array(*[F.lit(b[2]) for b in bands])).alias("size_band"))
+    return labels.join(found, "size_band", "left").select(
+        "size_band", F.coalesce("companies", F.lit(0)).alias("companies"), "mean_no_education_share")
 
 
 def token_price_deals(acquisitions: DataFrame, companies: DataFrame, price: str = "price_amount",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.operators import billing as B
@@ -36,6 +38,28 @@ def active_subscriber_share(spark: SparkSession, root: str) -> DataFrame:
     return B.active_share(read_table(spark, root, "subscribers"))
 
 
+def subscriber_billing_checks(spark: SparkSession, root: str) -> DataFrame:
+    """What to look at before billing: missing subscriber values, users with several plans and zero usage.
+
+    One row per check with failing rows (users for ``several_plans``), all rows and their share.
+    """
+    def check(name: str, failing: Column, total: Column) -> Column:
+        return F.struct(F.lit(name).alias("check"), failing.alias("failing"), total.alias("total"))
+
+    subscribers = read_table(spark, root, "subscribers")
+    columns = ("age", "churn_date", "city", "first_name", "last_name", "reg_date", "tariff")
+    rows = F.count(F.lit(1))
+    plans = subscribers.groupBy("user_id").agg(F.min("tariff").alias("first"), F.max("tariff").alias("last"))
+    found = [
+        subscribers.agg(F.array(*[check(f"null_{c}", F.count_if(F.col(c).isNull()), rows) for c in columns]).alias("c")),
+        plans.agg(F.array(check("several_plans", F.count_if(F.col("first") != F.col("last")), F.count("user_id"))).alias("c")),
+        read_table(spark, root, "calls").agg(F.array(check("zero_calls", F.count_if(F.col("duration") == 0), rows)).alias("c")),
+        read_table(spark, root, "internet_sessions").agg(
+            F.array(check("zero_sessions", F.count_if(F.col("mb_used") == 0), rows)).alias("c")),
+    ]
+    return reduce(DataFrame.unionAll, found).select(F.inline("c")).withColumn("share", F.try_divide("failing", "total"))
+
+
 def multi_plan_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """Subscribers listed with more than one plan."""
     return B.multi_valued_keys(read_table(spark, root, "subscribers"), "user_id", "tariff")

@@ -11,16 +11,42 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vantage.functions.text import iso_date
 from vantage.operators import deals as D
 from vantage.operators import quality as Q
 from vantage.operators.metrics import report_rows
 from vantage.session import materialize
+from vantage.sources.tables import read_table
 
 COMPANY_COLUMNS = ["name", "category_code", "status", "country_code", "funding_total", "funding_rounds"]
 ROUND_COLUMNS = ["funded_at", "funding_round_type", "raised_amount"]
+STAFF_BANDS = [(1, 1, "single"), (2, 2, "small"), (3, 10, "medium"), (11, None, "large")]
+
+
+def education_gap_by_company_size(spark: SparkSession, root: str) -> DataFrame:
+    """Whether missing education records of staff depend on company size.
+
+    A person lacks education if none of their rows names an institution.
+    """
+    people = read_table(spark, root, "startup_people").select("id", "company_id", "institution")
+    educated = people.where(F.col("institution").isNotNull())
+    return D.completeness_by_size(people, educated, "company_id", "id", "id", STAFF_BANDS).select(
+        F.col("size_band").alias("size_group"), "companies", F.col("mean_no_education_share").alias("mean_gap"))
+
+
+def yearly_round_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Median funding-round size per year, for years with more than 50 rounds of known size.
+
+    Where rows of one round differ, the latest date and the largest amount count.
+    """
+    rounds = (read_table(spark, root, "company_rounds").where(F.col("funding_round_id").isNotNull())
+              .groupBy("funding_round_id").agg(F.max(iso_date("funded_at")).alias("day"),
+                                               F.max("raised_amount").alias("raised")))
+    return D.yearly_median_volume(materialize(rounds, "rounds"), "day", "raised").select(
+        "year", "rounds", F.col("median_amount").alias("median_raised"))
 
 
 def deal_report(company_rounds: DataFrame, people: DataFrame, education: DataFrame,
