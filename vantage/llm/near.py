@@ -5,13 +5,16 @@
 2. ``ROWS`` minima form a band; documents that share a band are candidates.
    Two documents of similarity 0.8 share none with probability below 10**-6.
 3. Within a bucket every member is compared with one pivot: first by signature,
-   then on the full sets.  Links are merged to components.  Other pivots follow,
-   for members that are still apart; what no pivot joins is then compared with
-   every member of the bucket outside its own component.
-
-So members linked with a pivot cost one comparison each, and no candidate pair
-between two components goes unchecked.  Members that no pivot joins cost one per
-neighbour, which is quadratic in a large group of loosely alike documents.
+   then on the full sets.  Links are merged to components.  Another pivot follows,
+   for members that are still apart.
+4. Members that no pivot joins are compared with those documents of other
+   components that share one of their rarest shingles: of two sets that are alike
+   enough, the rarest common shingle has so many more common ones behind it that
+   it must stand near the front of both, rarest first.
+
+So members linked with a pivot cost one comparison each.  A large group of loosely
+alike documents, each with changes of its own, costs little more: what its members
+have in common is frequent and stands behind their own shingles.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.llm.components import connected_components
@@ -35,7 +38,7 @@ HASHES = ROWS * BANDS
 #: fewer than 30 with probability below 10**-7.
 LEAST_EQUAL = 30
 #: Rounds of comparisons with a single pivot per bucket.
-PIVOTS = 3
+PIVOTS = 2
 
 
 def distinct_shingles(column: pa.Array, size: int) -> Words:
@@ -81,6 +84,33 @@ def _comparer(size: int, least_percent: int):
     return compare
 
 
+def _lister(size: int):
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per distinct shingle of a text."""
+        for batch in bounded_slices(batches, "text"):
+            hashes, offsets = distinct_shingles(batch["text"], size)
+            sizes = np.diff(offsets)
+            owner = pa.array(np.repeat(np.arange(len(batch)), sizes))
+            yield pa.RecordBatch.from_arrays([batch["key"].take(owner), pa.array(np.repeat(sizes, sizes)), pa.array(hashes.view(np.int64))],
+                                             ["node", "n", "bucket"])
+
+    return shingles
+
+
+def _front_shingles(texts: DataFrame, kind: str, size: int, least_percent: int) -> DataFrame:
+    """Shingles that can be the rarest one a text shares with a similar text: ``bucket, node, n, reach``.
+
+    With ``r`` shared shingles from this one on, the two sets have at most ``r`` in common, so the other set has at
+    most ``reach`` shingles.  Shingles of a single text are left out; being the rarest, they don't change ``r``.
+    """
+    listed = texts.mapInArrow(_lister(size), f"node {kind}, n long, bucket long")
+    shared = listed.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("bucket")))
+    reach = F.floor(from_end * (100 + least_percent) / least_percent) - F.col("n")
+    return listed.join(shared, "bucket").withColumn("reach", reach).where(
+        F.col("reach") * 100 >= F.col("n") * least_percent).select("bucket", "node", "n", "reach")
+
+
 def _equal_minima() -> Column:
     return F.size(F.filter(F.zip_with("minima_a", "minima_b", lambda x, y: x == y), lambda same: same))
 
@@ -117,25 +147,32 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
             pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}")), side)
         return materialize(pairs.select("a", "b", "text_a", "text_b").mapInArrow(_comparer(shingle_words, least_percent), f"a {kind}, b {kind}"), "links")
 
-    links, apart = None, entries.withColumn("component", F.col("node"))
-    for turn in range(PIVOTS + 1):
-        if turn < PIVOTS:
-            pivot = apart.groupBy("bucket").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
-            pairs = apart.join(pivot, "bucket").where("component != pivot.component").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
-        else:
-            sizes = apart.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-            main = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-            fewer = apart.join(main, "bucket").where("component != main").select("bucket", F.col("node").alias("a"), F.col("component").alias("own"))
-            pairs = apart.join(fewer, "bucket").where("component != own").select("a", F.col("node").alias("b"))
-        new = confirm(pairs)
+    weight = entries.join(shared, "bucket").groupBy("node").agg(F.sum("members").alias("weight"))
+    apart = materialize(entries.join(weight, "node").withColumn("component", F.col("node")), "buckets")
+    entries, links = apart.drop("component"), None
+    for turn in range(PIVOTS):
+        # The first pivot is the member with the most company over all its buckets, so the centre of its group.
+        order = F.struct(F.lit(turn) if turn else -F.col("weight"), F.xxhash64("node", F.lit(turn)))
+        pivot = apart.groupBy("bucket").agg(F.min_by(F.struct("node", "component"), order).alias("pivot"))
+        new = confirm(apart.join(pivot, "bucket").where("component != pivot.component").select(
+            F.col("node").alias("a"), F.col("pivot.node").alias("b")))
         links = new if links is None else links.unionAll(new)
         components = materialize(connected_components(links), "components")
-        if turn < PIVOTS:
-            joined = entries.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-            split = joined.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
-            apart = materialize(joined.join(split, "bucket"), "buckets")
-            if apart.isEmpty():
-                break
+        joined = entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = joined.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
+        apart = materialize(joined.join(split, "bucket"), "buckets")
+
+    apart = apart.select("node", "component").distinct()
+    left = texts.join(apart.select(F.col("node").alias("key")), "key", "left_semi")
+    fronts = materialize(_front_shingles(left, kind, shingle_words, least_percent).join(apart, "node"), "fronts")
+    sizes = fronts.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"))
+    main = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("main"))
+    fewer = fronts.join(main, "bucket").where("component != main").select(
+        "bucket", F.col("node").alias("a"), F.col("component").alias("own"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"))
+    pairs = fronts.join(fewer, (fronts["bucket"] == fewer["bucket"]) & (F.col("component") != F.col("own"))
+                        & (F.col("n") <= F.col("reach_a")) & (F.col("n_a") <= F.col("reach")))
+    new = confirm(pairs.select("a", F.col("node").alias("b")))
+    components = materialize(connected_components(links.unionAll(new)), "components")
 
     groups = nodes.select("digest", "node").join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "key")
