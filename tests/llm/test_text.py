@@ -76,6 +76,17 @@ def test_secrets_behind_nested_layers():
     assert secrets.find_secrets("%25%32%35 " * 3)[1] == []
 
 
+def test_a_secret_is_reported_at_every_place():
+    # Made-up credentials for the test.
+    line = base64.b64encode(b"token = abcdefghijkl1234").decode()
+    size = len(line)
+    assert secrets.find_secrets(f"{line} and {line}\n{line}")[1] == [
+        (at, at + size, "assign") for at in (0, size + 5, 2 * size + 6)]
+    twice = base64.b64encode(f"{line} {line}".encode()).decode().rstrip("=")
+    assert secrets.find_secrets(f"{twice}, {line}")[1] == [
+        (0, len(twice), "assign"), (len(twice) + 2, len(twice) + 2 + size, "assign")]
+
+
 def test_secret_rows_for_odd_texts(spark):
     rows = secrets.scan_documents(_docs(spark, [None, "", "secret: " + "x" * 12])).orderBy("doc_id").collect()
     assert [len(r.found) for r in rows] == [0, 0, 1]

@@ -138,24 +138,42 @@ def unwrap_base64(layer: Layer) -> Iterator[Layer]:
         yield Layer(text, lambda _a, _b, start=start, end=end: layer.locate(start, end))
 
 
+def unwrap(text: str) -> Iterator[Layer]:
+    """All layers directly within a text, with spans mapped to that text."""
+    layer = Layer(text, lambda start, end: (start, end))
+    yield from unwrap_base64(layer)
+    if "%" in text:
+        yield from unescape(layer, PERCENT, _percent)
+    if "\\u" in text:
+        yield from unescape(layer, UNICODE, _unicode)
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
-    """Spans found in the text itself, and all spans with those of its inner layers; both in order."""
+    """Spans found in the text itself, and all spans with those of its inner layers; both in order.
+
+    Each distinct layer is scanned and unwrapped once, and its spans are reported for every place where it stands.
+    """
     order = lambda span: (span[0], KINDS.index(span[2]), span[1])
     base = sorted(scan(text), key=order)
-    found, seen, waiting = set(base), {text}, [Layer(text, lambda start, end: (start, end))]
+    found: dict[str, set[Span]] = {text: set(base)}
+    around: dict[str, list[tuple[str, Callable[[int, int], tuple[int, int]]]]] = {text: []}
+    waiting = [text]
     while waiting:
-        layer = waiting.pop()
-        inner = [*unwrap_base64(layer)]
-        if "%" in layer.text:
-            inner += unescape(layer, PERCENT, _percent)
-        if "\\u" in layer.text:
-            inner += unescape(layer, UNICODE, _unicode)
-        for new in inner:
-            if new.text not in seen:  # a layer that unwraps to an earlier one ends there
-                seen.add(new.text)
-                found.update((*new.locate(start, end), kind) for start, end, kind in scan(new.text))
-                waiting.append(new)
-    return base, sorted(found, key=order)
+        outer = waiting.pop()
+        for new in unwrap(outer):
+            if new.text not in found:
+                found[new.text], around[new.text] = set(scan(new.text)), []
+                waiting.append(new.text)
+            around[new.text].append((outer, new.locate))
+    moving = [(inner, span) for inner, spans in found.items() for span in spans]
+    while moving:  # ends for layers that unwrap to an earlier one too, as each span counts once in a text
+        inner, (start, end, kind) = moving.pop()
+        for outer, locate in around[inner]:
+            span = (*locate(start, end), kind)
+            if span not in found[outer]:
+                found[outer].add(span)
+                moving.append((outer, span))
+    return base, sorted(found[text], key=order)
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
