@@ -1,9 +1,12 @@
 """Tokens, lengths, secrets, license notices and quality: operators that look at one text at a time."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import random
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -87,6 +90,32 @@ def test_a_secret_is_reported_at_every_place():
         (0, len(twice), "assign"), (len(twice) + 2, len(twice) + 2 + size, "assign")]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, bz2.compress, lzma.compress, zlib.compress])
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\n    ", "\\n"])
+def test_secrets_in_wrapped_base64(pack, newline):
+    # Made-up credentials for the test.
+    secret = b"a few words before the line break, token = abcdefghijkl1234567890 and more words"
+    digits = base64.b64encode(pack(secret)).decode().rstrip("=")
+    for width in (20, 64, 76):
+        wrapped = newline.join(digits[i : i + width] for i in range(0, len(digits), width))
+        for before, after in (("", ""), ("see:\n", "\nthe end"), ("key: ", "=\n")):
+            assert secrets.find_secrets(before + wrapped + after)[1] == [
+                (len(before), len(before) + len(wrapped), "assign")], (width, before)
+
+
+@pytest.mark.parametrize("path", ["r/", "com/r/", "a-b_", "v1/x/y/"])
+def test_secrets_in_base64_after_a_path(path):
+    # Made-up credentials for the test.
+    for data in (b"token = abcdefghijkl1234", gzip.compress(b"token = abcdefghijkl1234")):
+        digits = base64.urlsafe_b64encode(data).decode().rstrip("=")
+        assert secrets.find_secrets(f"example.{path}{digits} end")[1] == [
+            (8 + len(path), 8 + len(path) + len(digits), "assign")]
+
+
+def test_hyphens_at_line_breaks_are_no_secrets():
+    assert secrets.find_secrets("a well-\nknown_word - and -----\n-----\nlong-winded-hyphenated-words-\nx") == ([], [])
+
+
 def test_secret_rows_for_odd_texts(spark):
     rows = secrets.scan_documents(_docs(spark, [None, "", "secret: " + "x" * 12])).orderBy("doc_id").collect()
     assert [len(r.found) for r in rows] == [0, 0, 1]

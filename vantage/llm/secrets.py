@@ -9,13 +9,13 @@ layer are mapped back to the characters of the text that encode them.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,11 +33,17 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 #: Base64 of the shortest secret has 22 digits.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}")
-
-#: Byte tables that turn characters of a long run into one letter, so that a plain search finds the runs.
+SHORTEST = 22
+_DIGIT = "[A-Za-z0-9+/_-]"
+#: A line break within base64, also as written in JSON strings, with indentation or quote marks.
+_BREAK = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t>]*+"
+#: A long run of digits or runs joined by line breaks.
+BASE64 = re.compile(f"(?<!{_DIGIT})(?:{_DIGIT}{{{SHORTEST},}}+(?:{_BREAK}{_DIGIT}++)*+|{_DIGIT}++(?:{_BREAK}{_DIGIT}++)++)")
+_RUN = re.compile(f"{_BREAK}|({_DIGIT}++)")
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|\x78[\x01\x5e\x9c\xda]")
+
+#: Byte table that turns characters of a long run into one letter, so that a plain search finds the runs.
 _HEX_RUN = bytes(104 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
-_BASE64_RUN = bytes(104 if BASE64.fullmatch(chr(b) * 22) else 32 for b in range(256))
 
 Span = tuple[int, int, str]
 
@@ -104,38 +110,114 @@ def unescape(layer: Layer, pattern: re.Pattern, decode: Callable[[str], tuple[st
     yield Layer("".join(pieces), locate)
 
 
-def unpack(data: bytes) -> bytes:
-    """Decompress gzip, zlib, bzip2 and xz data; other or damaged data comes back as it is."""
+def unpack(data: bytes, at: int = 0) -> tuple[bytes, int]:
+    """Decompress the gzip, zlib, bzip2 or xz streams that start at ``at``; also gives where they end.
+
+    Other or damaged data gives nothing and ends where it starts.
+    """
+    plain = []
+    while kind := _COMPRESSED.match(data, at):
+        stream = {b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}.get(kind[0][:1], lambda: zlib.decompressobj(47))()
+        try:
+            piece = stream.decompress(memoryview(data)[at:])
+        except (zlib.error, OSError, lzma.LZMAError, ValueError, EOFError):
+            break
+        if not stream.eof:
+            break
+        plain.append(piece)
+        at = len(data) - len(stream.unused_data)
+    return b"".join(plain), at
+
+
+def _decode(digits: str) -> bytes:
+    digits = digits[: len(digits) - (len(digits) % 4 == 1)].translate({45: 43, 95: 47})
+    return base64.b64decode(digits + "=" * (-len(digits) % 4))
+
+
+def _readable(data: bytes) -> str | None:
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
-            return zlib.decompress(data, 47)
-        if data[:3] == b"BZh":
-            return bz2.decompress(data)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.decompress(data)
-    except (zlib.error, OSError, lzma.LZMAError, ValueError, EOFError):
-        pass
-    return data
+        return data.decode()
+    except UnicodeDecodeError:
+        return None
+
+
+def wrapped_blocks(text: str, start: int, end: int) -> Iterator[list[tuple[int, int]]]:
+    """Spans of the lines that were one base64 text before it was wrapped.
+
+    Wrapped lines are equally long up to the last, which may be shorter; the
+    first may follow other text on its line.  A line that repeats the one before
+    or opens with a named secret of its own is a text of its own.
+    """
+    lines: list[tuple[int, int]] = []
+    width = 0
+    for run in _RUN.finditer(text, start, end):
+        if not run[1]:
+            continue
+        size = len(run[1])
+        if lines:
+            a, b = lines[-1]
+            head = _decode(run[1]).decode("latin-1")
+            opens = (m := ASSIGN.match(head)) and len(m[2]) >= 12 or (m := ACCESS.match(head)) and len(m[0]) >= 18
+            if width and (b - a < width or size > width) or text[a:b] == run[1] or opens:
+                yield lines
+                lines, width = [], size
+        elif start == 0 or text[start - 1] in "\r\n":
+            width = size
+        lines.append(run.span())
+        width = width or (size if len(lines) > 1 else 0)
+    yield lines
 
 
 def unwrap_base64(layer: Layer) -> Iterator[Layer]:
-    """The text behind each base64 run, decompressed as often as it was compressed."""
-    if b"h" * 22 not in layer.text.encode().translate(_BASE64_RUN):
-        return
+    """What stands behind base64, decompressed as often as it was compressed.
+
+    A block of lines that is text as a whole is one piece, and so is a compressed
+    stream.  Otherwise data may start at any digit, after a path for example, and
+    hold other bytes too; then a span covers the digits that encode it.
+    """
     for match in BASE64.finditer(layer.text):
-        digits = match[0].translate({45: 43, 95: 47})
-        try:
-            data = base64.b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "=" * (-len(digits) % 4 % 3), validate=True)
-        except binascii.Error:
-            continue
-        while (plain := unpack(data)) != data:
-            data = plain
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        start, end = match.span()
-        yield Layer(text, lambda _a, _b, start=start, end=end: layer.locate(start, end))
+        for lines in wrapped_blocks(layer.text, *match.span()):
+            if len(lines) > 1 and _readable(_decode("".join(layer.text[a:b] for a, b in lines))) is None:
+                *whole, last = lines  # a word on the next line is no part of the text before it
+                if _readable(_decode("".join(layer.text[a:b] for a, b in whole))) is not None:
+                    yield from _unwrap_lines(layer, whole)
+                    lines = [last]
+            yield from _unwrap_lines(layer, lines)
+
+
+def _unwrap_lines(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    digits = "".join(layer.text[a:b] for a, b in lines)
+    if len(digits) < SHORTEST:
+        return
+    begins = [0, *accumulate(b - a for a, b in lines)]
+
+    def place(digit: int) -> int:
+        line = bisect_right(begins, digit, hi=len(lines)) - 1
+        return lines[line][0] + digit - begins[line]
+
+    def locate(first: int, start: int, end: int) -> tuple[int, int]:
+        """Where the bytes from ``start`` to ``end`` stand, if decoding began at digit ``first``."""
+        last = min(first - (-end * 4 // 3), len(digits))
+        return layer.locate(place(first + start * 4 // 3), place(last - 1) + 1)
+
+    for first in range(4):
+        data = _decode(digits[first:])
+        if first == 0 and (text := _readable(data)) is not None:
+            yield Layer(text, lambda _a, _b: layer.locate(lines[0][0], lines[-1][1]))
+        else:
+            yield Layer(data.decode("latin-1"), lambda a, b, first=first: locate(first, a, b))
+        at = 0
+        while stream := _COMPRESSED.search(data, at):
+            start = stream.start()
+            plain, at = unpack(data, start)
+            if at == start:
+                at += 1
+                continue
+            while (inner := unpack(plain))[1]:
+                plain = inner[0]
+            text = _readable(plain)
+            yield Layer(plain.decode("latin-1") if text is None else text,
+                        lambda _a, _b, first=first, start=start, end=at: locate(first, start, end))
 
 
 def unwrap(text: str) -> Iterator[Layer]:
