@@ -129,6 +129,33 @@ def test_license_notices_with_changes(spark):
     assert rows[0].coverage > 0.9 and rows[0].start == 10 and rows[0].end == 10 + len(changed)
 
 
+def _notices(*texts):
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    found = [[] for _ in texts]
+    for text, name, _, _, start, end in index.search(pa.array(texts), licenses.LEAST_COVERAGE):
+        found[text].append((name, texts[text][start:end]))
+    return found
+
+
+GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+       "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+
+
+@pytest.mark.parametrize(("text", "license"), [
+    (GNU.format("General Public License", "2"), "GPL-2.0"),
+    (GNU.format("General Public License", "3"), "GPL-3.0"),
+    (GNU.format("Lesser General Public License", "2.1"), "LGPL-2.1"),
+    (GNU.format("Lesser General Public License", "3"), "LGPL-3.0"),
+    (GNU.format("Affero General Public License", "3"), "AGPL-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+])
+def test_similar_licenses_are_told_apart(text, license):
+    [found] = _notices(f"Some file. {text} More words.")
+    assert [name.split()[0] for name, _ in found] == [license]
+
+
 def test_quality_model_on_held_out_rows(spark):
     # Made-up prose and junk.
     dice = random.Random(2)

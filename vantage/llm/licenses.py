@@ -3,12 +3,15 @@
 Template and document are reduced to the smallest shingle hash of every few
 neighbours, so any common run of five words shares a fingerprint.  An inverted
 index over the templates' fingerprints gives template and offset of each hit, and
-the words around it are aligned with the template within a narrow band.
+the words around it are aligned with the template within a narrow band, or as a
+whole for full license texts.  Licenses whose notices differ in a word or a
+number are told apart by these.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -17,8 +20,7 @@ from pyspark.sql import DataFrame
 
 from vantage.llm.words import PUNCTUATION, SPACES, Words, bounded_slices, hash_shingles, hash_words
 
-#: Customary notices, by SPDX identifier and form.
-NOTICES = {
+_CUSTOMARY = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                          "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -35,11 +37,61 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "ISC": "Released under the ISC License.",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
+    "Zlib": "Released under the zlib License.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "CC0-1.0 notice": "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "EPL-1.0 header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+                      "which accompanies this distribution",
+    "EPL-2.0 header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                      "which is available at",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
 }
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for short, name, versions in (("GPL", "", "123"), ("LGPL", "Library ", "2"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3")):
+        for version in versions:
+            spdx = f"{short}-{version if '.' in version else version + '.0'}"
+            yield spdx, f"This work is licensed under the GNU {name}General Public License, version {version}."
+            yield f"{spdx} header", _CUSTOMARY["GPL-3.0 header"].replace("General", f"{name}General").replace("version 3", f"version {version}")
+        yield short, f"This work is licensed under the GNU {name}General Public License."
+
+
+def _commons_notices() -> Iterator[tuple[str, str]]:
+    for more in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND"):
+        name = "Attribution" + more.replace("NC", "NonCommercial").replace("SA", "ShareAlike").replace("ND", "NoDerivatives")
+        for version, port in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            spdx = f"CC-BY{more}-{version}"
+            yield f"{spdx} notice", f"This work is licensed under a Creative Commons {name} {version} {port} License."
+            yield f"{spdx} title", f"Creative Commons {name} {version} {port}"
+            yield f"{spdx} short", f"Licensed under CC BY{more} {version}."
+
+
+def _all_notices() -> dict[str, str]:
+    found = dict(_CUSTOMARY)
+    for name, text in (*_gnu_notices(), *_commons_notices()):
+        if text not in found.values():
+            found.setdefault(name, text)
+    return found
+
+
+#: Customary notices, by SPDX identifier and form.
+NOTICES = _all_notices()
 SHINGLE, NEIGHBOURS = 3, 3
 #: Words that may be missing or added before a template's word and its match drift apart.
 BAND = 4
 LEAST_COVERAGE = 0.8
+#: Templates of more words are full texts: parts may be left out, moved apart or reworded.
+LONG = 80
+#: Words that tell a license from its siblings, and the number of its version.
+_KIND = re.compile(r"lesser|library(?=\s+general)|affero|non-?\s?commercial|share-?\s?alike|no-?\s?deriv|\b(?:nc|sa|nd)\b|no\s+attribution|[234]-clause", re.IGNORECASE)
+_VERSION = re.compile(r"(?:version|licen[cs]e|\bv|commercial|alike|deriv\w*|attribution|\b(?:by|nc|sa|nd|cc0|a?l?gpl|mpl|epl))[\s,.:(-]*(?:v\.?\s*)?(\d+(?:\.\d+)*)(?!-clause)",
+                      re.IGNORECASE)
 _KNOWN_BITS = 20
 _WORD = re.compile(f"[^{re.escape(''.join(map(chr, SPACES + PUNCTUATION)))}]+")
 
@@ -79,6 +131,47 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND)
     return max(row.values(), key=lambda c: c[0], default=none)
 
 
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts share in any order, each as often as both have it."""
+    (left, n), (right, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
+    _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
+    return int(np.minimum(n[i], m[j]).sum())
+
+
+def align_text(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """Longest common subsequence of a full text and all given words: matches, first and last word (excluded)."""
+
+    def longest(template: list[int], words: list[int]) -> tuple[int, int]:
+        places: dict[int, int] = {}
+        for i, word in enumerate(template):
+            places[word] = places.get(word, 0) | 1 << i
+        full = (1 << len(template)) - 1
+        open_, best, end = full, 0, 0
+        for j, word in enumerate(words, 1):
+            if here := open_ & places.get(word, 0):
+                open_ = (open_ + here | open_ - here) & full
+                if (count := len(template) - open_.bit_count()) > best:
+                    best, end = count, j
+        return best, end
+
+    own = words.tolist()
+    matched, last = longest(template.tolist(), own)
+    return matched, last - longest(template[::-1].tolist(), own[:last][::-1])[1], last
+
+
+def telling(text: str) -> Counter[str]:
+    """The words and version numbers of a notice that tell similar licenses apart."""
+    kinds = (re.sub(r"[\s-]", "", m[0].lower()) for m in _KIND.finditer(text))
+    return Counter([*kinds, *(re.sub(r"(\.0)+$", "", m[1]) for m in _VERSION.finditer(text))])
+
+
+def same_license(template: Counter[str], found: Counter[str], long: bool) -> bool:
+    """Whether a notice tells of the template's license; a full text names others too, so most of its words must agree."""
+    if long:
+        return 2 * (template & found).total() >= (template | found).total()
+    return template.keys() == found.keys()
+
+
 class NoticeIndex:
     """Inverted index from winnowed fingerprints to templates and offsets."""
 
@@ -86,6 +179,7 @@ class NoticeIndex:
         self.names = list(notices)
         words = hash_words(pa.array(list(notices.values()), pa.string()), SPACES + PUNCTUATION)
         self.words = [words.hashes[a:b] for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True)]
+        self.telling = [telling(text) for text in notices.values()]
         self.postings: dict[int, list[tuple[int, int]]] = {}
         for print_, template, place in zip(*map(np.ndarray.tolist, winnow(words)), strict=True):
             self.postings.setdefault(print_, []).append((template, place))
@@ -105,19 +199,37 @@ class NoticeIndex:
             own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
             found, before = [], (-1, 0)
             for template, shift in sorted(candidates):
-                if template == before[0] and shift - before[1] <= BAND // 2:
-                    continue  # the band around the last alignment covers it
+                wanted = self.words[template]
+                size = len(wanted)
+                slack = size // 10 if size > LONG else BAND
+                if template == before[0] and shift - before[1] <= slack // 2:
+                    continue  # the words around the last alignment cover it
                 before = template, shift
-                matched, first, last = align(self.words[template], own, shift)
-                if matched >= least * len(self.words[template]):
-                    found.append((matched, -first, last, template))
+                if size > LONG:
+                    begin = max(0, shift - slack)
+                    near = own[begin : shift + size + slack]
+                    if common_words(wanted, near) < least * size:
+                        continue  # no alignment can match more words than both have
+                    matched, first, last = align_text(wanted, near)
+                    first, last = first + begin, last + begin
+                else:
+                    matched, first, last = align(wanted, own, shift)
+                if matched >= least * size:
+                    found.append((matched, matched / size, -first, last, template))
+            if not found:
+                continue
             taken: list[tuple[int, int]] = []
-            spans = [m.span() for m in _WORD.finditer(texts[text].as_py())] if found else []
-            for matched, first, last, template in sorted(found, reverse=True):
+            whole = texts[text].as_py()
+            spans = [m.span() for m in _WORD.finditer(whole)]
+            for matched, coverage, first, last, template in sorted(found, reverse=True):
                 first = -first
-                if not any(a < last and first < b for a, b in taken):
+                if any(a < last and first < b for a, b in taken):
+                    continue
+                start, end = spans[first][0], spans[last - 1][1]
+                rest = re.compile(r"(?:\.\d+)*").match(whole, end).end()  # "version 2" of "version 2.1"
+                if same_license(self.telling[template], telling(whole[start:rest]), len(self.words[template]) > LONG):
                     taken.append((first, last))
-                    yield text, self.names[template], matched, matched / len(self.words[template]), spans[first][0], spans[last - 1][1]
+                    yield text, self.names[template], matched, coverage, start, end
 
 
 def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, text: str = "text", key: str = "doc_id",
