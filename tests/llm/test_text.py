@@ -156,6 +156,14 @@ def test_similar_licenses_are_told_apart(text, license):
     assert [name.split()[0] for name, _ in found] == [license]
 
 
+def test_full_license_texts():
+    texts = {name: text for name, text in licenses.NOTICES.items() if name.endswith(" text")}
+    assert {"ISC text", "Unlicense text", "CC0-1.0 text", "EPL-1.0 text", "Zlib text", "GPL-2.0 text"} <= texts.keys()
+    for (name, text), found in zip(texts.items(), _notices(*(f"Preface here.\n{t}\nEpilogue." for t in texts.values())), strict=True):
+        assert [n for n, _ in found] == [name]
+        assert len(found[0][1]) > 0.98 * len(text.strip())
+
+
 def test_quality_model_on_held_out_rows(spark):
     # Made-up prose and junk.
     dice = random.Random(2)

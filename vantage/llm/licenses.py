@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +78,11 @@ def _all_notices() -> dict[str, str]:
     for name, text in (*_gnu_notices(), *_commons_notices()):
         if text not in found.values():
             found.setdefault(name, text)
-    return found
+    texts = sorted((f for f in files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return found | {f"{f.name[:-4]} text": f.read_text(encoding="utf-8") for f in texts}
 
 
-#: Customary notices, by SPDX identifier and form.
+#: Customary notices and full texts, by SPDX identifier and form.
 NOTICES = _all_notices()
 SHINGLE, NEIGHBOURS = 3, 3
 #: Words that may be missing or added before a template's word and its match drift apart.
