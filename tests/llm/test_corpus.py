@@ -110,6 +110,15 @@ def test_benchmark_leaks(spark):
         assert rows[0].similarity == 1 and rows[0].first_word == 30 and 0.8 <= rows[2].similarity < 1
 
 
+def test_documents_shorter_than_the_benchmark_item():
+    import pyarrow as pa
+    words = [f"w{i}" for i in range(20)]
+    index = contamination.index_items(pa.array([" ".join(words)]))
+    texts = [" ".join(w) for w in (words[:-1], words[1:], words[:17], words[:16], words[:10])] + ["", " ".join(["x", *words, "y"])]
+    found = [*contamination.find_items(pa.array(texts), index, contamination.known_shingles(index))]
+    assert found == [(0, 0, 15 / 16, 0, 19), (1, 0, 15 / 16, 0, 19), (2, 0, 13 / 16, 0, 17), (6, 0, 1.0, 1, 20)]
+
+
 def test_archives_round_trip_and_repeat_exactly(spark):
     pages = [(1, "http://a/ b", "x" * 200), (2, None, "x" * 200), (3, "u", None), (4, "u", "short"), (5, "u", "short"), (6, "ü", "é" * 99), (None, "u", "x" * 200)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")

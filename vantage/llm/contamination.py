@@ -1,7 +1,7 @@
 """Benchmark passages in documents, found by SimHash over windows of each item's size.
 
 Every run of a document that is as long as some benchmark item gets a 64-bit
-SimHash of its word shingles.  A multi-index over eight blocks of the items'
+SimHash of its word shingles; a document shorter than the item is one such run.  A multi-index over eight blocks of the items'
 fingerprints returns every item within the Hamming radius: two fingerprints that
 differ in at most ``RADIUS`` bits differ in at most ``RADIUS // 8`` of one block.
 The shingles of each candidate are then compared exactly.
@@ -107,6 +107,8 @@ def find_items(texts: pa.Array, index: dict[int, Items], known: Known) -> Iterat
     owner = np.searchsorted(offsets, hits, side="right") - 1
     begin, end = offsets[owner], offsets[owner + 1]
     largest = max(index)
+    hit = np.unique(owner)
+    sizes = offsets[hit + 1] - offsets[hit]
 
     def around(before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """All positions from ``before`` up to ``after``, each once."""
@@ -120,10 +122,13 @@ def find_items(texts: pa.Array, index: dict[int, Items], known: Known) -> Iterat
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
     for size, items in index.items():
         starts = around(np.maximum(begin, hits - size + 1), np.minimum(end - size, hits) + 1)
+        short = (sizes < size) & (sizes / size >= LEAST_SIMILARITY)  # shorter texts can't be similar enough
+        lengths = np.concatenate((np.full(len(starts), size), sizes[short]))
+        starts = np.concatenate((starts, offsets[hit[short]]))
         if not len(starts):
             continue
         at = np.searchsorted(near, starts)
-        prints = simhash(votes[at + size] - votes[at])
+        prints = simhash(votes[at + lengths] - votes[at])
         keys = prints.astype(np.int32) + (np.arange(BLOCKS, dtype=np.int32) << 8)
         low, high = np.searchsorted(items.keys, keys.ravel()), np.searchsorted(items.keys, keys.ravel(), side="right")
         counts = high - low
@@ -132,12 +137,12 @@ def find_items(texts: pa.Array, index: dict[int, Items], known: Known) -> Iterat
         window, item = pairs // len(items.numbers), pairs % len(items.numbers)
         close = np.bitwise_count(prints[window] ^ items.prints[item]).sum(axis=1) <= RADIUS
         for w, i in zip(window[close], item[close], strict=True):
-            start = int(starts[w])
-            alike = similarity(shingles[start : start + size], items.shingles[i])
+            start, length = int(starts[w]), int(lengths[w])
+            alike = similarity(shingles[start : start + length], items.shingles[i])
             text = int(np.searchsorted(offsets, start, side="right")) - 1
             pair = text, int(items.numbers[i])
             if alike >= LEAST_SIMILARITY and alike > best.get(pair, (0,))[0]:
-                best[pair] = alike, start - int(offsets[text]), size + WORDS_PER_SHINGLE - 1
+                best[pair] = alike, start - int(offsets[text]), length + WORDS_PER_SHINGLE - 1
     yield from ((*pair, *match) for pair, match in sorted(best.items()))
 
 
@@ -164,7 +169,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", key:
     """Documents that hold a benchmark item: ``key, item, similarity, first_word, n_words``.
 
     Case, punctuation and white space don't count.  A match is a run as long as
-    the item with a weighted similarity of 0.8 or more over shingles of five
+    the item, or the whole of a shorter document, with a weighted similarity of 0.8 or more over shingles of five
     words; the best run is given for each document and item.  An item of fewer
     than five words matches only texts that consist of it.  Null and empty
     texts match nothing, repeated documents and items match each.
