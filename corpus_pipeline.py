@@ -35,9 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = contamination.leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of the benchmark, also those without an id or with a repeated one."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    leaks = contamination.leaked_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vantage.llm import contamination, exact, near, repeats, warc
 from vantage.llm.components import connected_components
 from vantage.llm.suffixes import common_prefix, sort_suffixes
@@ -119,6 +120,14 @@ def test_documents_shorter_than_the_benchmark_item():
     assert found == [(0, 0, 15 / 16, 0, 19), (1, 0, 15 / 16, 0, 19), (2, 0, 13 / 16, 0, 17), (6, 0, 1.0, 1, 20)]
 
 
+def test_leaks_are_dropped_without_a_unique_id(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, passage), (None, "clean"), (5, passage), (5, "other text")], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in left) == ["clean", "other text"]
+
+
 def test_archives_round_trip_and_repeat_exactly(spark):
     pages = [(1, "http://a/ b", "x" * 200), (2, None, "x" * 200), (3, "u", None), (4, "u", "short"), (5, "u", "short"), (6, "ü", "é" * 99), (None, "u", "x" * 200)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
