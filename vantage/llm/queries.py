@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import bpe, contamination, exact, lengths, licenses, near, quality, repeats, secrets, warc
+from vantage.llm import (
+    bpe,
+    byte_tokens,
+    contamination,
+    exact,
+    lengths,
+    licenses,
+    manifest,
+    near,
+    negatives,
+    quality,
+    repeats,
+    secrets,
+    warc,
+)
 from vantage.session import fresh_dir
 
 
@@ -50,6 +64,24 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    encoded = byte_tokens.encode_documents(_table(spark, folder, "documents"), byte_tokens.read_ranks())
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of an embedding table, searched among all its rows."""
+    return negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def received_documents(docs: DataFrame) -> DataFrame:
+    """Check the texts in ``received_text`` against the manifest of the documents; proofs are given as digests."""
+    siblings = F.array_join(F.transform("path", lambda step: step["siblings"]), "")
+    return manifest.check_received(docs, received={"text": "received_text"}).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once in the corpus."""
     cut = repeats.remove_repeats(_table(spark, folder, "documents"))
