@@ -158,10 +158,11 @@ def test_dedup_keep_first_and_ambiguous_keys(spark):
 
 
 def test_split_and_completeness_count_people_once(spark):
-    from vantage.operators.deals import completeness_by_size, split_entity_detail
+    from vantage.operators.deals import completeness_by_size, merge_entities
     wide = spark.createDataFrame([(1, "a", 10, 5.0), (1, "a", 11, 6.0), (2, "b", None, None)],
                                  "company_id long, name string, funding_round_id long, raised_amount double")
-    companies, rounds = split_entity_detail(wide, "company_id", ["name"], "funding_round_id", ["raised_amount"])
+    companies = merge_entities(wide, "company_id", ["name"])
+    rounds = merge_entities(wide, "funding_round_id", ["company_id", "raised_amount"])
     assert companies.count() == 2 and rounds.count() == 2
     people = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, None)], "id long, company_id long")
     # Person 1 has two education records; person 2 has none.

@@ -9,20 +9,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.bands import closed_ranges
+from vantage.functions.text import iso_date, strip_text
 from vantage.operators.quantiles import linear_quantiles
 
 # Company size bands by number of staff, closed ranges.
 SIZE_BANDS = [(1, 1, "1"), (2, 2, "2"), (3, 10, "3-10"), (11, None, "11+")]
 
 
-def split_entity_detail(wide: DataFrame, entity_key: str, entity_cols: Sequence[str], detail_key: str,
-                        detail_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split a wide entity-with-details table into entities (one row per key) and details."""
-    entities = (wide.where(F.col(entity_key).isNotNull())
-                .groupBy(entity_key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in entity_cols]))
-    details = wide.where(F.col(detail_key).isNotNull()).select(detail_key, entity_key, *detail_cols) \
-        .dropDuplicates([detail_key])
-    return entities, details
+def merge_entities(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per non-null ``key``: every column is the largest non-null value over the key's rows.
+
+    Repeated rows and row order don't matter, and each task sends one row per
+    key, so an entity with very many rows is no burden.
+    """
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(c).alias(c) for c in columns])
+
+
+def unreadable_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Texts that are no ``yyyy-mm-dd`` date, with the number of rows that hold them, per column."""
+    texts = rows.select(*columns).unpivot([], list(columns), "column_name", "text")
+    return (texts.where((strip_text("text") != "") & iso_date("text").isNull())
+            .groupBy("column_name", "text").agg(F.count("*").alias("rows")))
 
 
 def yearly_median_volume(rounds: DataFrame, day: str, amount: str, min_count: int = 51) -> DataFrame:
@@ -63,18 +70,18 @@ def token_price_deals(acquisitions: DataFrame, companies: DataFrame, price: str
     return acquisitions.where(F.col(price).isin(list(prices))).join(funded, "acquired_company_id")
 
 
-def iqr_price_outliers(acquisitions: DataFrame, price: str = "price_amount") -> DataFrame:
-    """Acquisitions above the upper IQR fence; the lower fence is floored at 0."""
-    q = linear_quantiles(acquisitions, price, [0.25, 0.75], (), ["q1", "q3"])
+def upper_outliers(rows: DataFrame, value: str) -> DataFrame:
+    """Rows above the upper interquartile fence of ``value``, with the fence."""
+    q = linear_quantiles(rows, value, [0.25, 0.75], (), ["q1", "q3"])
     upper = q.select(F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).scalar()
-    return acquisitions.withColumn("upper_fence", upper).where(F.col(price) > F.col("upper_fence"))
+    return rows.withColumn("upper_fence", upper).where(F.col(value) > F.col("upper_fence"))
 
 
 def category_price_spread(df: DataFrame, category: str, price: str, k: int = 7) -> DataFrame:
     """Per category: deals, median, quartiles and IQR; the top ``k`` by median, then by IQR."""
     rows = df.where(F.col(category).isNotNull())
     q = linear_quantiles(rows, price, [0.25, 0.5, 0.75], [category], ["q1", "median", "q3"])
-    counts = rows.groupBy(category).agg(F.count(price).alias("deals"))
+    counts = rows.groupBy(category).agg(F.count("*").alias("deals"))
     spread = q.join(counts, category).withColumn("iqr", F.col("q3") - F.col("q1"))
     order = [F.col("median").desc_nulls_last(), F.col("iqr").desc_nulls_last(), F.col(category).asc()]
     top = spread.orderBy(*order).limit(k)

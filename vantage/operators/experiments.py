@@ -136,6 +136,24 @@ def achieved_power(counts: DataFrame, alpha: float = 0.05, n: tuple[str, str] =
     return counts.withColumn("effect_h", h).withColumn("power", normal_cdf(z))
 
 
+def assignment_summary(assignments: DataFrame, experiment: str, user: str, arm: str, attribute: str) -> DataFrame:
+    """One row per user: the experiments and the arm they are assigned to, and why that is ambiguous, if it is.
+
+    ``reason`` is ``several experiments``, ``several arms`` or null.
+    ``attribute`` is null where a user's rows differ in it.
+    """
+    one = lambda c: F.when(F.min(c) == F.max(c), F.min(c)).alias(c)
+    users = assignments.groupBy(user).agg(F.array_sort(F.collect_set(experiment)).alias("experiments"), one(arm), one(attribute))
+    return users.withColumn("reason", F.when(F.size("experiments") > 1, "several experiments").when(F.col(arm).isNull(), "several arms"))
+
+
+def spend_within(anchors: DataFrame, purchases: DataFrame, user: str, ts: str, amount: str, days: float) -> DataFrame:
+    """Total ``amount`` per user from their anchor to ``days`` x 24 hours later, both ends included."""
+    elapsed = F.timestamp_diff("MICROSECOND", F.col("anchor"), F.col(ts))
+    return (purchases.join(anchors, user).where(elapsed.between(0, int(days * 24 * 3600 * 1_000_000)))
+            .groupBy(user).agg(F.sum(amount).alias("spend")))
+
+
 def exclude_contaminated(assignments: DataFrame, experiment: str, user: str, arm: str,
                          test: str) -> DataFrame:
     """Distinct (user, arm) of ``test`` without users also listed in another test or in both arms."""

@@ -47,3 +47,31 @@ def previous_in_order(df: DataFrame, key: str, order_by: Sequence[str], carry: S
     for c in carry:
         out = out.withColumn(f"{prefix}{c}", F.when(same_key, candidate[c]))
     return out.drop("_slice", "_prev", "_edge")
+
+
+def furthest_stage(events: DataFrame, key: str, ts: str, stage: str, stages: int, slices: int | None = None) -> DataFrame:
+    """How many of ``stages`` each key passed in order: ``key, stage``.
+
+    ``stage`` numbers the events from 1.  A stage is passed at the first of its
+    events at or after the time the stage before was passed, so an event counts
+    only once the ones before it have happened; keys that never start aren't
+    returned as having passed any (0).
+
+    A slice of a key's events, read alone, tells for every stage it could start
+    from which stage it ends at.  These answers are worked out for equal slices
+    of the whole log and then chained per key, so a key with a large share of
+    all events is spread over many tasks.
+    """
+    n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (events.select(F.col(key).alias("key"), F.col(ts).alias("ts"), F.col(stage).alias("stage"))
+             .repartitionByRange(n, "key", "ts", "stage").withColumn("slice", F.spark_partition_id()))
+    upto = Window.partitionBy("slice", "key").orderBy("ts", "stage").rowsBetween(Window.unboundedPreceding, 0)
+    # from_s_k: whether stage k has been passed by this row if s was the last stage passed before the slice.
+    for k in range(1, stages + 1):
+        here = F.col("stage") == k
+        found = found.select("*", *[F.max(here if s == k - 1 else here & F.col(f"from_{s}_{k - 1}")).over(upto).alias(f"from_{s}_{k}")
+                                    for s in range(k)])
+    passed = lambda s: sum([F.max(f"from_{s}_{k}").cast("int") for k in range(s + 1, stages + 1)], F.lit(s))
+    ends = found.groupBy("key", "slice").agg(F.array(*[passed(s) for s in range(stages + 1)]).alias("ends"))
+    chain = F.array_sort(F.collect_list(F.struct("slice", "ends")))
+    return ends.groupBy(F.col("key").alias(key)).agg(F.aggregate(chain, F.lit(0), lambda at, part: part["ends"][at]).alias("stage"))

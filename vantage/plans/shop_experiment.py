@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from vantage.operators import experiments as X
 from vantage.operators import quality as Q
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles
-from vantage.session import materialize
+from vantage.operators.sequence import furthest_stage
+from vantage.session import fresh_dir, materialize
 from vantage.sources.tables import read_table
 
 # Product events of the shop; anything else (campaign markers) is dropped.
 PRODUCT_EVENTS = ["registration", "login", "product_page", "product_cart", "purchase"]
+#: Steps a new user takes on the way to a purchase.
+FUNNEL = ["registration", "product_page", "product_cart", "purchase"]
 TEST = "simple_ui_test"
 CONTROL, TREATMENT = "A", "B"
 ALPHA = 0.05
@@ -80,6 +83,67 @@ def approx_heavy_user_cutoff(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.col("events") > F.col("_cut")).alias("heavy_users")))
 
 
+def run_experiment_roster(spark: SparkSession, root: str, out_path: str) -> dict[str, DataFrame]:
+    """Write who takes part in which shop test, and who is left out and why, to new folders below ``out_path``.
+
+    ``roster``: users whose rows all name one test and one group.  ``excluded``:
+    the others, with the tests they are in and the reason.  Also returns
+    ``per_test``, the users kept and excluded in each test; a user in two tests
+    counts in both.
+    """
+    users = materialize(X.assignment_summary(_participants(spark, root), "ab_test", "user_id", "group", "device"), "assignments")
+    tables = {
+        "roster": users.where("reason IS NULL").select("user_id", F.col("experiments")[0].alias("ab_test"), "group", "device"),
+        "excluded": users.where("reason IS NOT NULL").select("user_id", F.col("experiments").alias("ab_tests"), "reason"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{out_path}/{name}")
+    per_test = users.select(F.explode("experiments").alias("ab_test"), "reason").groupBy("ab_test").agg(
+        F.count_if(F.col("reason").isNull()).alias("kept"), F.count_if(F.col("reason").isNotNull()).alias("excluded"))
+    return {**{name: spark.read.parquet(f"{out_path}/{name}") for name in tables}, "per_test": per_test}
+
+
+def experiment_roster(spark: SparkSession, root: str) -> DataFrame:
+    """One clean assignment per user of all shop tests, without users whose assignment is ambiguous."""
+    return run_experiment_roster(spark, root, fresh_dir(spark, "roster"))["roster"]
+
+
+def shop_arm_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each test and group get from registration through product page and cart to purchase.
+
+    A step counts only at or after the time of the step before it.
+    """
+    steps = F.array(*[F.lit(s) for s in FUNNEL])
+    number = F.array_position(steps, F.col("event_name")).cast("int")
+    events = _events(spark, root).where(F.col("event_name").isin(FUNNEL)).select("user_id", "event_dt", number.alias("step"))
+    reached = furthest_stage(events, "user_id", "event_dt", "step", len(FUNNEL))
+    counts = (experiment_roster(spark, root).join(reached, "user_id", "left").groupBy("ab_test", "group")
+              .agg(F.array(F.count("*"), *[F.count_if(F.col("stage") >= i) for i in range(1, len(FUNNEL) + 1)]).alias("users")))
+    previous = F.when(F.col("at") > 0, F.col("all")[F.greatest(F.col("at") - 1, F.lit(0))])
+    return (counts.select("ab_test", "group", F.col("users").alias("all"), F.posexplode("users").alias("at", "users"))
+            .select("ab_test", "group", F.array(F.lit("assigned"), *[F.lit(s) for s in FUNNEL])[F.col("at")].alias("stage"),
+                    (F.col("at") + 1).alias("position"), "users", (F.col("users") / F.col("all")[0]).alias("share_of_assigned"),
+                    F.try_divide("users", previous).alias("share_of_previous")))
+
+
+def shop_arm_revenue_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether group B of each shop test spends more per user than A in the week after registration.
+
+    Users who never registered or bought count with 0.  One-sided Welch test.
+    """
+    events = (_events(spark, root).where(F.col("event_name").isin("registration", "purchase"))
+              .groupBy("user_id", "event_dt", "event_name", "details").agg(F.count("*").alias("copies")))
+    anchors = X.first_event_times(events.where("event_name = 'registration'"), "user_id", "event_dt")
+    price = F.when(F.col("details").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("details").cast("double")).alias("price")
+    purchases = events.where("event_name = 'purchase'").select("user_id", "event_dt", price).where("price > 0")
+    spend = X.spend_within(anchors, purchases, "user_id", "event_dt", "price", 7.0)
+    users = experiment_roster(spark, root).join(spend, "user_id", "left").fillna(0.0, ["spend"])
+    moments = X.arm_moments(users, "group", "spend", (CONTROL, TREATMENT), ["ab_test"])
+    tested = X.welch_test(moments, "less")
+    return tested.select("ab_test", F.col("n_a").alias("users_a"), F.col("n_b").alias("users_b"), "mean_a", "mean_b",
+                         (F.col("mean_b") - F.col("mean_a")).alias("difference"), (-F.col("t")).alias("t"), "p_value")
+
+
 def _readout_inputs(spark: SparkSession, root: str):
     # The cleaned events feed the heavy-user cutoff, the anchors and the
     # purchases, and the heavy users filter both events and participants, so

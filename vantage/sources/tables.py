@@ -35,6 +35,17 @@ _DDL = {
     "tariffs": "tariff_name STRING, minutes_included INT, mb_per_month_included INT, messages_included INT, "
                "rub_monthly_fee DECIMAL(12,2), rub_per_minute DECIMAL(12,2), rub_per_gb DECIMAL(12,2), "
                "rub_per_message DECIMAL(12,2)",
+    "company_rounds": "name STRING, company_id BIGINT, company_id_incomplete BIGINT, category_code STRING, status STRING, "
+                      "founded_at STRING, closed_at STRING, domain STRING, network_username STRING, country_code STRING, "
+                      "investment_rounds INT, funding_rounds INT, funding_total BIGINT, milestones INT, "
+                      "funding_round_id BIGINT, funded_at STRING, funding_round_type STRING, raised_amount BIGINT, "
+                      "pre_money_valuation BIGINT, participants INT, is_first_round INT, is_last_round INT",
+    "startup_people": "id BIGINT, first_name STRING, last_name STRING, company_id BIGINT, network_username STRING, "
+                      "education_id BIGINT, institution STRING, graduated_at STRING",
+    "acquisitions": "id BIGINT, acquiring_company_id BIGINT, acquired_company_id BIGINT, term_code STRING, "
+                    "price_amount BIGINT, acquired_at STRING",
+    "game_catalogue": "Platform STRING, Name STRING, Year_of_Release INT, Genre STRING, NA_sales DOUBLE, EU_sales STRING, "
+                      "JP_sales STRING, Other_sales DOUBLE, Critic_Score INT, User_Score STRING, Rating STRING",
     "customer": "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
               "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING",
