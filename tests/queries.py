@@ -1,17 +1,20 @@
 """Query name -> library function, for tests that compare queries with their SQL."""
 
 from vantage.plans import app_experiment, billing, deals, delivery, game, listings, quality, shop_experiment, tickets
+from vantage.streaming import monitors
 
 QUERIES = {
     **{n: getattr(billing, n) for n in (
         "monthly_usage", "usage_wide", "activity_months", "active_subscriber_share", "plan_overage",
         "plan_average_spend", "plan_overpayment", "multi_plan_subscribers", "peak_daily_call_usage",
         "usage_rule_violations", "usage_records_validation", "subscriber_billing", "plan_usage_profile",
-        "subscriber_billing_checks")},
+        "subscriber_billing_checks", "plan_fit_review")},
+    "streaming_allowance_alerts": monitors.streaming_allowance_alerts,
     **{n: getattr(delivery, n) for n in (
         "daily_active_users", "daily_conversion", "monthly_order_value", "top_restaurants_by_ltv",
         "top_dishes_of_top_restaurants", "retention_curve", "cohort_retention", "delivery_log_validation",
-        "null_profile", "daily_active_users_by_city")},
+        "null_profile", "daily_active_users_by_city",
+        "dishes_ordered_together")},
     **{n: getattr(shop_experiment, n) for n in (
         "experiment_periods", "arm_balance", "participant_overlap", "null_share_by_event", "experiment_roster",
         "shop_arm_funnel")},

@@ -80,6 +80,40 @@ def subscriber_plans(subscribers: DataFrame) -> DataFrame:
             .where(F.col("_plans") <= 1).select("user_id", "tariff"))
 
 
+def single_plans(subscribers: DataFrame) -> DataFrame:
+    """``user_id, tariff, churned`` of subscribers with exactly one plan on file."""
+    return (subscribers.groupBy("user_id")
+            .agg(F.min("tariff").alias("tariff"), F.max("tariff").alias("_last"), F.max("churn_date").isNotNull().alias("churned"))
+            .where("tariff = _last").drop("_last"))
+
+
+def allowances(tariffs: DataFrame) -> DataFrame:
+    """What each plan includes per month: ``tariff, meter, allowance``."""
+    included = {"minutes": "minutes_included", "mb": "mb_per_month_included", "messages": "messages_included"}
+    return (tariffs.select(F.col("tariff_name").alias("tariff"), *[F.col(c).cast("bigint").alias(m) for m, c in included.items()])
+            .unpivot(["tariff"], list(included), "meter", "allowance"))
+
+
+def plan_fit(wide: DataFrame, subscribers: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """What each active subscriber's usage costs on their own plan and on the cheapest one.
+
+    The metered months are priced once per plan.  Costs that agree to a
+    millionth count as equal; then the own plan wins, then the first name.
+    """
+    known = tariffs.select(F.col("tariff_name").alias("own"))
+    users = single_plans(subscribers).where(~F.col("churned")).select("user_id", F.col("tariff").alias("own")).join(known, "own")
+    names = tariffs.select(F.array_sort(F.collect_set("tariff_name"))).scalar()
+    bills = monthly_bill(wide, users.select("user_id", F.explode(names).alias("tariff")), tariffs)
+    costs = bills.groupBy("user_id", "tariff").agg(F.sum("cost").alias("cost"), F.count("*").alias("months")).join(users, "user_id")
+    own = F.col("tariff") == F.col("own")
+    best = costs.groupBy("user_id", "own", "months").agg(
+        F.max(F.when(own, F.col("cost"))).alias("current_cost"),
+        F.min_by(F.struct("tariff", "cost"), F.struct(F.round("cost", 6), ~own, F.col("tariff"))).alias("best"))
+    saving = F.when(F.col("best.tariff") == F.col("own"), F.lit(0.0)).otherwise(F.greatest(F.col("current_cost") - F.col("best.cost"), F.lit(0.0)))
+    return best.select("user_id", F.col("own").alias("tariff"), "months", "current_cost", F.col("best.tariff").alias("best_tariff"),
+                       F.col("best.cost").alias("best_cost"), saving.alias("saving"))
+
+
 def active_share(subscribers: DataFrame) -> DataFrame:
     """Rows, churned rows and ``1 - churned / rows`` over all subscriber rows."""
     return (subscribers.agg(F.count("*").alias("rows"), F.count("churn_date").alias("churned"))

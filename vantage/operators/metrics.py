@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.calendar import month_start
+from vantage.operators.joins import join_group_stats
 from vantage.session import materialize
 
 
@@ -149,6 +150,29 @@ def rule_counts(df: DataFrame, rules: dict[str, Column], repeated_rows: bool = T
                        F.try_divide(F.col("rows"), F.col("_all")).alias("share"))
 
 
+def bought_together(lines: DataFrame, group: str, basket: str, item: str) -> DataFrame:
+    """Pairs of items that share baskets, and how much more often than by chance.
+
+    Baskets belong to a ``group`` (a restaurant, a shop).  Returns per group and
+    pair, smaller item first: ``orders`` with both, ``orders_a`` and ``orders_b``
+    with each, and ``lift``, their number against what independent items would
+    give.  Pairs are counted within each task before they are shuffled, by pair
+    and not by group, so a dominant group is spread over all tasks.
+    """
+    baskets = materialize(lines.where(F.col(group).isNotNull() & F.col(basket).isNotNull() & F.col(item).isNotNull())
+                          .groupBy(group, basket).agg(F.array_sort(F.collect_set(item)).alias("items")), "baskets")
+    single = baskets.select(group, F.explode("items").alias("item")).groupBy(group, "item").agg(F.count("*").alias("n"))
+    single = materialize(single, "items")
+    first = baskets.select(group, "items", F.posexplode("items").alias("at", "item_a"))
+    pairs = (first.select(group, "item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+             .groupBy(group, "item_a", "item_b").agg(F.count("*").alias("orders")))
+    totals = baskets.groupBy(group).agg(F.count("*").alias("baskets"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(group, F.col("item").alias(f"item_{side}"), F.col("n").alias(f"orders_{side}")), [group, f"item_{side}"])
+    lift = F.col("orders") * F.col("baskets") / (F.col("orders_a") * F.col("orders_b"))
+    return join_group_stats(pairs, totals, [group]).select(group, "item_a", "item_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def report_rows(df: DataFrame, report: str, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Reshape a report into long rows: report, key (``|``-joined), metric, value."""
     key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]) if keys else F.lit("")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vantage.operators import billing as B
 from vantage.operators.quality import null_profile
+from vantage.session import fresh_dir
 from vantage.sources.tables import read_table
 
 
@@ -97,6 +98,22 @@ def plan_usage_profile(spark: SparkSession, root: str) -> DataFrame:
     return B.plan_usage_profile(_bills(spark, root), read_table(spark, root, "tariffs"))
 
 
+def run_plan_fit_review(spark: SparkSession, root: str, out_path: str) -> dict[str, DataFrame]:
+    """Write the plan review to a new folder ``out_path``; return it with the cost and possible saving of each plan."""
+    subscribers, tariffs = read_table(spark, root, "subscribers"), read_table(spark, root, "tariffs")
+    B.plan_fit(B.usage_wide(_records(spark, root)), subscribers, tariffs).write.parquet(out_path)
+    review = spark.read.parquet(out_path)
+    per_plan = review.groupBy("tariff").agg(
+        F.count("*").alias("users"), F.sum("current_cost").alias("current_cost"), F.sum("saving").alias("saving"),
+        F.count_if(F.col("tariff") != F.col("best_tariff")).alias("better_on_another_plan"))
+    return {"review": review, "per_plan": per_plan}
+
+
+def plan_fit_review(spark: SparkSession, root: str) -> DataFrame:
+    """Per active subscriber, what their usage costs on their own plan and on the cheapest one."""
+    return run_plan_fit_review(spark, root, fresh_dir(spark, "plan_fit"))["review"]
+
+
 def peak_daily_call_usage(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest subscriber-day call totals in hours."""
     calls = read_table(spark, root, "calls")

@@ -122,3 +122,9 @@ def delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
                       ["retained_users", "retention_rate"]),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def dishes_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of a restaurant's dishes that share orders, with how much more often than by chance."""
+    lines = _log(spark, root).where(F.col("event") == "order")
+    return M.bought_together(lines, "rest_id", "order_id", "object_id").withColumnsRenamed({"item_a": "dish_a", "item_b": "dish_b"})

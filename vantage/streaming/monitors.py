@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vantage.operators.billing import allowances, exact_minutes, single_plans, usage_records
 from vantage.session import fresh_dir
-from vantage.sources.tables import SCHEMAS
+from vantage.sources.tables import SCHEMAS, read_table
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -90,6 +91,32 @@ def monthly_usage_updates(calls: DataFrame, internet: DataFrame, messages: DataF
                  F.sum("_msg").cast("bigint").alias("messages")))
 
 
+def allowance_updates(records: DataFrame, subscribers: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Streaming crossing day per subscriber, month and meter; null while usage is within the allowance.
+
+    The state holds the total of each day of the month, so a late record counts
+    on its own day and can move the crossing back.  Record ids are remembered,
+    so a record that is delivered again changes nothing.
+    """
+    days = range(1, 32)
+    amount, day = exact_minutes(F.col("amount")), F.dayofmonth("record_date")
+    totals = (records.dropDuplicates(["meter", "id"])
+              .groupBy("user_id", F.trunc("record_date", "month").alias("month"), "meter")
+              .agg(*[F.sum(F.when(day == d, amount)).alias(f"day_{d}") for d in days]))
+    plans = single_plans(subscribers).join(allowances(tariffs), "tariff").select("user_id", "meter", "allowance")
+    # Walks through the days: the running total, and the first day on which it exceeded the allowance.
+    start = F.struct(F.lit(0).cast("decimal(38,6)").alias("total"), F.lit(None).cast("int").alias("crossed"))
+
+    def walk(at, step):
+        total = (at["total"] + step["amount"]).cast("decimal(38,6)")
+        return F.struct(total.alias("total"), F.coalesce(at["crossed"], F.when(total > F.col("allowance"), step["day"])).alias("crossed"))
+
+    steps = F.array(*[F.struct(F.lit(d).alias("day"), F.coalesce(f"day_{d}", F.lit(0)).alias("amount")) for d in days])
+    crossed = F.aggregate(steps, start, walk, lambda at: at["crossed"])
+    return totals.join(plans, ["user_id", "meter"]).select(
+        "user_id", "month", "meter", "allowance", F.date_add("month", crossed - 1).alias("crossed_on"))
+
+
 def arm_session_updates(sessions: DataFrame) -> DataFrame:
     """Streaming distinct sessions and users per test day and arm (re-delivered rows count once)."""
     test = sessions.where(F.col("test_group").isNotNull())
@@ -124,6 +151,15 @@ def streaming_monthly_usage(spark: SparkSession, root: str, state_dir: str | Non
     return cur.select("user_id", "month", F.ceil("minutes_total").cast("bigint").alias("minutes"), "mb", "messages")
 
 
+def streaming_allowance_alerts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Subscriber-months that passed a plan allowance, with the day it happened, kept from the usage record streams."""
+    records = usage_records(*[table_stream(spark, root, t) for t in ("calls", "internet_sessions", "text_messages")])
+    updates = allowance_updates(records, read_table(spark, root, "subscribers"), read_table(spark, root, "tariffs"))
+    table = _run(spark, "allowance_alerts", updates, state_dir)
+    alerts = current_table(spark, table, ["user_id", "month", "meter"], ["allowance", "crossed_on"])
+    return alerts.where(F.col("crossed_on").isNotNull())
+
+
 def streaming_arm_session_monitor(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Daily sessions and users per app-test arm maintained from the session stream."""
     table = _run(spark, "arm_session_monitor", arm_session_updates(table_stream(spark, root, "app_sessions")),
