@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vantage.operators.joins import join_group_stats
 from vantage.operators.quantiles import global_row_number
-from vantage.session import fresh_dir
+from vantage.session import fresh_dir, materialize
 
 FANOUT = 16
 #: Bytes of a digest as hex text.
@@ -147,7 +148,7 @@ def _number(leaves: DataFrame) -> DataFrame:
     """Place of each leaf in its tree and the tree's number of leaves, without sorting a tree in one task."""
     numbered = global_row_number(leaves, ["tree", "key", "digest"], "number")
     trees = numbered.groupBy("tree").agg(F.min("number").alias("first"), F.count("*").alias("size"))
-    return numbered.join(trees, "tree").withColumn("place", F.col("number") - F.col("first")).drop("number", "first")
+    return join_group_stats(numbered, trees, ["tree"]).withColumn("place", F.col("number") - F.col("first")).drop("number", "first")
 
 
 def _grow(leaves: DataFrame, folder: str, levels: int) -> list[DataFrame]:
@@ -157,7 +158,8 @@ def _grow(leaves: DataFrame, folder: str, levels: int) -> list[DataFrame]:
     while not stored or not leaves.isEmpty():
         path = f"{folder}/blocks={len(stored)}"
         (leaves.select("tree", F.expr(f"place div {limit}").alias("block"), "place", "size", "key", "digest", "claim")
-         .groupBy("tree", "block").applyInArrow(
+         # Dealt by block, so that a tree with most of the leaves is spread over the tasks.
+         .repartition("tree", "block").groupBy("tree", "block").applyInArrow(
              _builder(levels), "tree string, block long, start long, size long, levels int, root string, nodes binary, "
                                f"keys array<{kind}>, claims array<string>")
          .write.parquet(path))
@@ -224,7 +226,8 @@ def check_received(docs: DataFrame, columns: Sequence[str] = ("doc_id", "source"
     tree = F.coalesce(F.concat(F.lit("="), docs[source].cast("string")), F.lit(""))
     leaves = docs.select(tree.alias("tree"), docs[key].alias("key"), row_digest([docs[c] for c in columns]).alias("digest"),
                          row_digest(held).alias("claim"))
-    documents = _grow(_number(leaves), f"{folder}/documents", block_levels)
+    # Stored, since numbering reads the leaves twice and hashing the texts is most of the work.
+    documents = _grow(_number(materialize(leaves, "leaves")), f"{folder}/documents", block_levels)
     sources = _roots(documents).select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("digest"),
                                        F.lit(None).cast("string").alias("claim"))
     top = _grow(_number(sources), f"{folder}/sources", block_levels)
