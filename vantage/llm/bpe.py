@@ -141,6 +141,11 @@ class WordTokenizer:
         self.known_words: dict[str, Encoded] = {}
         self.known_chunks: dict[bytes, Encoded] = {}
 
+    def forget(self) -> None:
+        """Empty the caches of words, runs and arcs, which hold far more than the vocabulary."""
+        for cache in (self.known_words, self.known_chunks, self.automaton.arcs):
+            cache.clear()
+
     def _word(self, word: str) -> Encoded:
         known = self.known_words.get(word)
         if known is None:
@@ -224,6 +229,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", key:
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], ids, labels, pa.array(counts)],
                 ["key", "ids", "decoded", "n_tokens"])
+        tokenizer.forget()
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -240,5 +246,6 @@ def token_counts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
         for batch in bounded_slices(batches, "text", BATCH_BYTES):
             counts = tokenizer.encode(pc.fill_null(batch["text"], ""))[2]
             yield pa.RecordBatch.from_arrays([pa.array(counts)], ["n_tokens"])
+        tokenizer.forget()
 
     return docs.select(docs[text].alias("text")).mapInArrow(count, "n_tokens long")

@@ -28,6 +28,8 @@ RUNS = (2, 3, 5, 9)
 SAMPLE_ROWS = 20_000
 #: Slope of the logistic curve: a margin of 1, where the hinge loss ends, scores 0.98.
 SLOPE = 4.0
+#: Text whose features are worked out at a time; they take about fifty times its size.
+SLICE_BYTES = 1 << 20
 
 
 class Model(NamedTuple):
@@ -82,7 +84,7 @@ def descend(slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, scales:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_slices(batches, "text"):
+    for batch in bounded_slices(batches, "text", SLICE_BYTES):
         slots, offsets = indicators(batch["text"])
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(slots))
         yield pa.RecordBatch.from_arrays([batch["label"], batch["pick"], lists], ["label", "pick", "slots"])
@@ -138,7 +140,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score"
     names = [c for c in docs.columns if c != into]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, text):
+        for batch in bounded_slices(batches, text, SLICE_BYTES):
             scores = 1 / (1 + np.exp(-SLOPE * margins(batch[text], shared.value)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, into])
 

@@ -56,6 +56,8 @@ def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int =
     """Cut batches so that each holds about ``limit`` bytes of ``column`` or a single row.
 
     Whole rows are kept whole; this only bounds the arrays computed at a time.
+    At the end, Arrow gives its spare memory back: Spark uses the process again
+    for other tasks.
     """
     for batch in batches:
         ends = text_bytes(batch[column])[1][1:]
@@ -65,6 +67,7 @@ def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def hash_words(column: pa.Array, separators: tuple[int, ...] = SPACES) -> Words:
