@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents left so far and the folder of the
 stored tables.  Stages only drop whole documents; the columns stay as they are
-until the last one, which returns tokens.
+until the last one, which returns tokens.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,29 +16,55 @@ from vantage.llm import bpe, contamination, exact, near, quality
 from vantage.session import materialize
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored with a number per row, and that column's name.
+
+    Decisions are taken and carried out by row, so rows that share an id or have none are told apart.
+    """
+    row = _free_name(docs, "row")
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
+def _keep_first(docs: DataFrame, find_copies: Callable[..., DataFrame]) -> DataFrame:
+    """Keep what ``find_copies`` keeps: of each group the row with the smallest id, missing ids last."""
+    rows, row = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    kept = find_copies(rows.select(order.alias("place"), "text"), key="place").where("kept").select(F.col("place.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that score below 0.5; the model is fitted on the labelled ones."""
+    """Drop documents that score below 0.5; the model is fitted on the labelled ones.
+
+    Null and empty texts are scored like others.
+    """
     model = quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"), "quality")
-    return quality.score(docs, model, into="_quality").where("_quality >= 0.5").select(*docs.columns)
+    score = _free_name(docs, "quality")
+    return quality.score(docs, model, into=score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of those with equal text; rows that repeat its id go too."""
-    kept = exact.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep the row with the smallest id of those with equal text, white space aside; null counts as empty."""
+    return _keep_first(docs, exact.exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    gone = near.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest id of each group of near-duplicates; null and empty texts stay."""
+    return _keep_first(docs, near.near_duplicates)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark, also those without an id or with a repeated one."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    leaks = contamination.leaked_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row")
-    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
+    """Drop rows that hold a passage of the benchmark; null and empty texts stay."""
+    rows, row = _numbered(docs)
+    leaks = contamination.leaked_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key=row)
+    return rows.join(leaks.select(row).distinct(), row, "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
