@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.llm import bpe, contamination, exact, near, quality
@@ -23,21 +23,10 @@ def _free_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents, stored with a number per row, and that column's name.
-
-    Decisions are taken and carried out by row, so rows that share an id or have none are told apart.
-    """
-    row = _free_name(docs, "row")
-    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
-
-
-def _keep_first(docs: DataFrame, find_copies: Callable[..., DataFrame]) -> DataFrame:
-    """Keep what ``find_copies`` keeps: of each group the row with the smallest id, missing ids last."""
-    rows, row = _numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
-    kept = find_copies(rows.select(order.alias("place"), "text"), key="place").where("kept").select(F.col("place.row").alias(row))
-    return rows.join(kept, row, "left_semi").select(*docs.columns)
+def _place() -> Column:
+    """What tells documents apart that share an id or have none: the id, missing ones last, and two hashes of the text."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"),
+                    F.xxhash64("text").alias("hash"), F.xxhash64("text", F.lit(1)).alias("other_hash"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,20 +40,31 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the row with the smallest id of those with equal text, white space aside; null counts as empty."""
-    return _keep_first(docs, exact.exact_duplicates)
+    """Keep the row with the smallest id of those with equal text, white space aside; null counts as empty.
+
+    Missing ids come last.  Of rows that agree in everything decisive, any one stays.
+    """
+    row = _free_name(docs, "row")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    copies = exact.exact_duplicates(rows.select(order.alias("place"), "text"), key="place")
+    return rows.join(copies.where("kept").select(F.col("place.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near-duplicates; null and empty texts stay."""
-    return _keep_first(docs, near.near_duplicates)
+    """Keep the document with the smallest id of each group of near-duplicates; null and empty texts stay.
+
+    Rows with the same id and text, which the stage before removes, stay or go together.
+    """
+    copies = near.near_duplicates(docs.select(_place().alias("place"), "text"), key="place")
+    return docs.join(copies.where("not kept").select("place").distinct(), _place() == F.col("place"), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop rows that hold a passage of the benchmark; null and empty texts stay."""
-    rows, row = _numbered(docs)
-    leaks = contamination.leaked_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key=row)
-    return rows.join(leaks.select(row).distinct(), row, "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of the benchmark; null and empty texts stay."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    leaks = contamination.leaked_items(docs.select(_place().alias("place"), "text"), benchmark, key="place")
+    return docs.join(leaks.select("place").distinct(), _place() == F.col("place"), "left_anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
