@@ -33,5 +33,5 @@ QUERIES = {
         "segment_purchase_funnel", "purchase_frequency_tiers")},
     **{n: getattr(deals, n) for n in (
         "education_gap_by_company_size", "yearly_round_sizes", "startup_company_preparation", "category_acquisition_prices")},
-    **{n: getattr(listings, n) for n in ("listing_duration_segments", "listing_seasonality")},
+    **{n: getattr(listings, n) for n in ("listing_duration_segments", "listing_seasonality", "listing_outlier_trim")},
 }

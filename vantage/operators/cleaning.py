@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions.calendar import season_of_month
 from vantage.operators.joins import join_group_stats
-from vantage.operators.quantiles import discrete_percentile, linear_quantiles
+from vantage.operators.quantiles import discrete_limits, linear_quantiles
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
@@ -79,12 +79,11 @@ def trim_percentile_bounds(df: DataFrame, bounds: dict[str, tuple[str, float]],
     ``bounds`` maps a column to ``("upper", q)`` or ``("lower", q)``.  Limits
     are strict unless ``inclusive`` (a value tied with the limit is dropped).
     A null passes for columns listed in ``keep_null`` and fails otherwise.
-    All limits come from one aggregate row, attached as a scalar.
+    All limits come from the same passes and are attached as a scalar.
     """
-    limits = df.select(F.struct(*[discrete_percentile(c, q).alias(c) for c, (_, q) in bounds.items()])).scalar()
-    out = df.withColumn("_lim", limits)
-    for col, (side, _) in bounds.items():
-        v, lim = F.col(col), F.col(f"_lim.{col}")
+    out = df.withColumn("_lim", discrete_limits(df, [(c, q) for c, (_, q) in bounds.items()]).scalar())
+    for i, (col, (side, _)) in enumerate(bounds.items()):
+        v, lim = F.col(col), F.col("_lim")[i]
         if side == "upper":
             ok = (v <= lim) if inclusive else (v < lim)
         elif side == "lower":

@@ -123,6 +123,61 @@ def discrete_percentile(col: str, q: float) -> Column:
     return F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY `{col}`)").cast("double")
 
 
+def ordered_bits(value: Column) -> Column:
+    """A double's 64 bits as an integer that sorts like the double; NaN comes last.
+
+    Exponent and fraction are taken apart with exact powers of two.
+    """
+    v = value.cast("double")
+    size = F.abs(v)
+    power = lambda e: F.pow(F.lit(2.0), e)
+    guess = F.floor(F.log2(size))
+    exponent = guess - F.when(power(guess) > size, 1).otherwise(0) + F.when(power(guess + 1) <= size, 1).otherwise(0)
+    fraction = lambda e: ((size / power(e) - 1) * 2.0**52).cast("bigint")
+    bits = (F.when(size == 0, F.lit(0)).when(size < 2.0**-1022, (size / 2.0**-1074).cast("bigint"))
+            .when(size <= 1.7976931348623157e308, (exponent + 1023) * (1 << 52) + fraction(exponent)).otherwise(F.lit(2047 << 52)))
+    return F.when(F.isnan(v), F.lit((1 << 63) - 1)).otherwise(F.when(v < 0, -bits).otherwise(bits)).cast("bigint")
+
+
+def discrete_limits(df: DataFrame, wanted: Sequence[tuple[str, float]]) -> DataFrame:
+    """Exact discrete percentiles of several columns: one row, with column ``limits`` in the order of ``wanted``.
+
+    Each is the smallest value whose cumulative share of the non-null values
+    reaches the percentile, null without values.  The values' bits are counted
+    22, 21 and 21 at a time: each pass over the rows only looks at values that
+    share the bits found before.  So whatever the number of rows or of distinct
+    values, no more than four million counts per percentile are ever kept.
+    """
+    keys = {c: f"bits_{i}" for i, c in enumerate(dict.fromkeys(c for c, _ in wanted))}
+    rows = df.select(*[F.col(c).cast("double").alias(f"{k}_value") for c, k in keys.items()],
+                     *[ordered_bits(F.col(c)).alias(k) for c, k in keys.items()])
+    found, above = None, 64
+    for shift in (42, 21, 0):
+        # The scalar is bound to a column once, so that the pass before runs once.
+        known = rows if found is None else rows.withColumn("found", found)
+        entries = []
+        for i, (c, _) in enumerate(wanted):
+            here = F.col(f"{keys[c]}_value").isNotNull()
+            if found is not None:
+                here &= F.shiftright(keys[c], above) == F.col("found")[i]["bits"]
+            entries.append(F.when(here, F.struct(F.lit(i).alias("i"), F.shiftright(keys[c], shift).alias("bits"), F.col(f"{keys[c]}_value").alias("value"))))
+        counts = (known.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).groupBy("e.i", "e.bits")
+                  .agg(F.count("*").alias("n"), F.min("e.value").alias("value")))
+        upto = F.sum("n").over(Window.partitionBy("i").orderBy("bits"))
+        share = F.array(*[F.lit(str(q)).cast("decimal(18,17)") for _, q in wanted])[F.col("i")]
+        if found is None:
+            rank = F.greatest(F.ceil(share * F.sum("n").over(Window.partitionBy("i"))), F.lit(1))
+        else:
+            rank = F.array(*[last[i]["rank"] for i in range(len(wanted))])[F.col("i")]
+            counts = counts.withColumn("found", found)
+        ranked = counts.withColumn("upto", upto).withColumn("rank", rank).where("upto >= rank").groupBy("i").agg(
+            F.min_by(F.struct("bits", "value", (F.col("rank") - F.col("upto") + F.col("n")).alias("rank")), "bits").alias("at"))
+        row = ranked.agg(F.map_from_entries(F.collect_list(F.struct("i", "at"))).alias("at")).select(
+            F.array(*[F.col("at")[i] for i in range(len(wanted))]).alias("at"))
+        found, last, above = row.scalar(), F.col("found"), shift
+    return row.select(F.transform("at", lambda x: x["value"]).alias("limits"))
+
+
 def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
                      accuracy: int = 10000) -> DataFrame:
     """Bounded-error quantiles: each value's rank is within ``rows / accuracy`` of the target.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vantage.functions.text import normalize_text, snake_case_columns, strip_text
 from vantage.operators.cleaning import impute_group_mean
 from vantage.operators.metrics import report_rows
+from vantage.sources.tables import read_table
 
 # Rating outside the ESRB scale, replaced by the missing-rating marker.
 RATING_REPLACEMENTS = {"K-A": "Unknown"}
@@ -83,3 +84,13 @@ def catalogue_summary(cleaned: DataFrame, k: int = 7) -> DataFrame:
     return (report_rows(user, "user_score_groups", ["user_score_group"], ["games"])
             .unionByName(report_rows(critic, "critic_score_groups", ["critic_score_group"], ["games"]))
             .unionByName(report_rows(platforms, "top_platforms", ["rank", "platform"], ["games"])))
+
+
+def game_platform_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The seven platforms with most games of 2000 to 2013, and how many of these were rated, and rated highly."""
+    cleaned, _ = prepare_catalogue(read_table(spark, root, "game_catalogue"))
+    counts = [F.count("*").alias("games")]
+    for who in ("user", "critic"):
+        band = F.col(f"{who}_score_group")
+        counts += [F.count_if(band == "high").alias(f"high_{who}"), F.count_if(band != "unknown").alias(f"rated_{who}")]
+    return released_between(cleaned, 2000, 2013).groupBy("platform").agg(*counts).orderBy(F.desc("games"), "platform").limit(7)
