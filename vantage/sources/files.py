@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 
 def read_csv_table(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
@@ -61,8 +61,8 @@ def read_zipped_csv(spark: SparkSession, path: str, schema: StructType | str, ch
     out = []
     for f in struct.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (TimestampNTZType, TimestampType)):
-            out.append(F.try_to_timestamp(c).cast(f.dataType).alias(f.name))
+        if isinstance(f.dataType, TimestampType):
+            out.append(F.try_to_timestamp(c).alias(f.name))
         else:
             out.append(c.try_cast(f.dataType).alias(f.name))
     return raw.select(*out)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vantage.session import materialize
+from vantage.sources.files import read_zipped_csv
 from vantage.sources.tables import SCHEMAS
 
 # Shop product events; other names are campaign markers.
@@ -57,6 +58,18 @@ def ingest_shop_events(spark: SparkSession, paths: str | list[str], out_path: st
                          "written_rows")
 
 
+def ingest_shop_archives(spark: SparkSession, archives: str, out_path: str) -> DataFrame:
+    """Read the shop events inside zipped CSV archives and write them, typed, to a new table.
+
+    Every row is kept as it is, whatever its event, repeated rows too.  Text
+    comes back unchanged; only empty details are read as missing, while an
+    empty user or event name stays an empty text.
+    """
+    rows = read_zipped_csv(spark, archives, SCHEMAS["shop_events"])
+    rows.fillna("", ["user_id", "event_name"]).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
