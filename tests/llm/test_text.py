@@ -164,6 +164,16 @@ def test_full_license_texts():
         assert len(found[0][1]) > 0.98 * len(text.strip())
 
 
+def test_full_texts_of_other_licenses_are_not_named():
+    # Texts of sibling licenses, made up from those on file by changing the name.
+    gpl, by = licenses.NOTICES["GPL-3.0 text"], licenses.NOTICES["CC-BY-3.0-US text"]
+    affero = gpl.replace("GENERAL PUBLIC LICENSE", "AFFERO GENERAL PUBLIC LICENSE").replace("General Public License", "Affero General Public License")
+    titled = "Creative Commons Legal Code\nAttribution{} 3.0 United States\n" + by
+    texts = affero, by.replace("Attribution", "Attribution-NonCommercial", 1), titled.format("-NonCommercial"), titled.format("")
+    names = [{name for name, _ in found} for found in _notices(*texts)]
+    assert "GPL-3.0 text" not in names[0] and [("CC-BY-3.0-US text" in n) for n in names[1:]] == [False, False, True]
+
+
 def test_quality_model_on_held_out_rows(spark):
     # Made-up prose and junk.
     dice = random.Random(2)

@@ -90,6 +90,8 @@ BAND = 4
 LEAST_COVERAGE = 0.8
 #: Templates of more words are full texts: parts may be left out, moved apart or reworded.
 LONG = 80
+#: Words at the start of a full text that hold the license's name.
+TITLE = 12
 #: Words that tell a license from its siblings, and the number of its version.
 _KIND = re.compile(r"lesser|library(?=\s+general)|affero|non-?\s?commercial|share-?\s?alike|no-?\s?deriv|\b(?:nc|sa|nd)\b|no\s+attribution|[234]-clause", re.IGNORECASE)
 _VERSION = re.compile(r"(?:version|licen[cs]e|\bv|commercial|alike|deriv\w*|attribution|\b(?:by|nc|sa|nd|cc0|a?l?gpl|mpl|epl))[\s,.:(-]*(?:v\.?\s*)?(\d+(?:\.\d+)*)(?!-clause)",
@@ -174,11 +176,25 @@ def same_license(template: Counter[str], found: Counter[str], long: bool) -> boo
     return template.keys() == found.keys()
 
 
+def same_title(template: str, found: str) -> bool:
+    """Whether two full texts open with the same license's name: both openings tell of the same kind and version.
+
+    Each opening is looked for in a slightly longer one of the other text, since a word more or less shifts its end.
+    """
+    opening = lambda text, words: telling(" ".join(text.split(maxsplit=words)[:words])).keys()
+    return opening(template, TITLE) <= opening(found, TITLE + 4) and opening(found, TITLE) <= opening(template, TITLE + 4)
+
+
+def names_other_kind(template: Counter[str], found: str) -> bool:
+    """Whether a text, with the title above it, tells of a kind of license that the template never mentions."""
+    return any(not word[0].isdigit() and word not in template for word in telling(found))
+
+
 class NoticeIndex:
     """Inverted index from winnowed fingerprints to templates and offsets."""
 
     def __init__(self, notices: Mapping[str, str]):
-        self.names = list(notices)
+        self.names, self.texts = list(notices), list(notices.values())
         words = hash_words(pa.array(list(notices.values()), pa.string()), SPACES + PUNCTUATION)
         self.words = [words.hashes[a:b] for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True)]
         self.telling = [telling(text) for text in notices.values()]
@@ -221,17 +237,23 @@ class NoticeIndex:
             if not found:
                 continue
             taken: list[tuple[int, int]] = []
+            refused: set[int] = set()  # full texts that the best alignment showed to be another license
             whole = texts[text].as_py()
             spans = [m.span() for m in _WORD.finditer(whole)]
             for matched, coverage, first, last, template in sorted(found, reverse=True):
                 first = -first
-                if any(a < last and first < b for a, b in taken):
+                if template in refused or any(a < last and first < b for a, b in taken):
                     continue
                 start, end = spans[first][0], spans[last - 1][1]
                 rest = re.compile(r"(?:\.\d+)*").match(whole, end).end()  # "version 2" of "version 2.1"
-                if same_license(self.telling[template], telling(whole[start:rest]), len(self.words[template]) > LONG):
+                long = len(self.words[template]) > LONG
+                if same_license(self.telling[template], telling(whole[start:rest]), long) and (
+                        not long or same_title(self.texts[template], whole[start:rest])
+                        and not names_other_kind(self.telling[template], whole[spans[max(0, first - TITLE)][0] : rest])):
                     taken.append((first, last))
                     yield text, self.names[template], matched, coverage, start, end
+                elif long:
+                    refused.add(template)
 
 
 def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, text: str = "text", key: str = "doc_id",

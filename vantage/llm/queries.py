@@ -20,7 +20,7 @@ from vantage.llm import (
     secrets,
     warc,
 )
-from vantage.session import fresh_dir
+from vantage.session import fresh_dir, materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,7 +54,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def context_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens that every context limit keeps and cuts over the whole corpus."""
     counts = bpe.token_counts(_table(spark, folder, "documents"), bpe.read_vocabulary())
-    return lengths.context_limits(lengths.length_histogram(counts))
+    # Two branches read the histogram; stored, it is counted once.
+    return lengths.context_limits(materialize(lengths.length_histogram(counts), "lengths"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,9 @@ def received_documents(docs: DataFrame) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once in the corpus."""
     cut = repeats.remove_repeats(_table(spark, folder, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut may split a character; the text marks what is left of it.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
