@@ -9,7 +9,7 @@ from vantage.operators import experiments as X
 from vantage.operators.cleaning import impute_group_mean, trim_upper_quantile
 from vantage.operators.metrics import top_k
 from vantage.operators.quantiles import mann_whitney
-from vantage.session import materialize
+from vantage.session import fresh_dir, materialize, store_tables
 from vantage.sources.tables import read_table
 
 GOOD_PAGES = 4
@@ -101,8 +101,7 @@ def daily_volume_check(spark: SparkSession, root: str) -> DataFrame:
                     "p_value", (F.col("p_value") <= ALPHA).alias("differs"))
 
 
-def session_experiment_readout(spark: SparkSession, root: str) -> DataFrame:
-    """Successful-session share per arm, lift, sample adequacy and a one-sided pooled z-test."""
+def _session_readout(spark: SparkSession, root: str) -> DataFrame:
     test = materialize(_test(spark, root), "test_sessions")
     both = (test.groupBy("user_id").agg(F.count_distinct("test_group").alias("_g"))
             .where(F.col("_g") > 1).select("user_id"))
@@ -155,8 +154,12 @@ def impute_page_counter_mean(spark: SparkSession, root: str) -> DataFrame:
         .select("session_id", "region", "device", "page_counter", "page_counter_filled")
 
 
-def run_session_experiment(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Design, validation and readout reports of the app test."""
-    return {"sample_size": sample_size_plan(spark, root), "duration": experiment_duration(spark, root),
-            "overlap": arm_overlap(spark, root), "balance": covariate_balance(spark, root),
-            "daily_volume": daily_volume_check(spark, root), "readout": session_experiment_readout(spark, root)}
+def run_session_experiment(spark: SparkSession, root: str, out_path: str) -> dict[str, DataFrame]:
+    """Write the readout of the app test and the checks made before it: overlap, balance and daily volume."""
+    return store_tables({"overlap": arm_overlap(spark, root), "balance": covariate_balance(spark, root),
+                         "daily_volume": daily_volume_check(spark, root), "readout": _session_readout(spark, root)}, out_path)
+
+
+def session_experiment_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Successful-session share per arm, lift, sample adequacy and a one-sided pooled z-test, stored beside its checks."""
+    return run_session_experiment(spark, root, fresh_dir(spark, "session_experiment"))["readout"]

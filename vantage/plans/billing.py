@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.operators import billing as B
-from vantage.operators.quality import null_profile
-from vantage.session import fresh_dir
+from vantage.session import fresh_dir, store_tables
 from vantage.sources.tables import read_table
 
 
@@ -72,11 +71,6 @@ def _bills(spark: SparkSession, root: str) -> DataFrame:
     return B.monthly_bill(wide, B.subscriber_plans(subscribers), read_table(spark, root, "tariffs"))
 
 
-def subscriber_billing(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly bill per subscriber-month with usage: usage, plan and total cost."""
-    return _bills(spark, root).select("user_id", "month", "tariff", "minutes", "mb", "messages", "cost")
-
-
 def plan_overage(spark: SparkSession, root: str) -> DataFrame:
     """Usage above the plan allowance per billed subscriber-month with a known plan."""
     return (_bills(spark, root).where(F.col("rub_monthly_fee").isNotNull())
@@ -125,35 +119,37 @@ def usage_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     return B.zero_usage_rules(_records(spark, root), {"minutes": "calls", "mb": "mb"})
 
 
-def usage_records_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Usage records failing a check against subscriber data, with the reason."""
+def _failing_records(spark: SparkSession, root: str) -> DataFrame:
     records = _records(spark, root).withColumn(
         "meter", F.when(F.col("meter") == "minutes", "calls").otherwise(F.col("meter")))
     return B.usage_quarantine(records, read_table(spark, root, "subscribers"))
 
 
-def run_usage_validation(spark: SparkSession, root: str, quarantine_path: str) -> DataFrame:
-    """Write failing usage records to ``quarantine_path``; return counts per meter and reason."""
-    usage_records_validation(spark, root).write.mode("overwrite").partitionBy("meter").parquet(quarantine_path)
-    stored = spark.read.parquet(quarantine_path)
-    return stored.groupBy("meter", "reason").agg(F.count("*").alias("records"))
+def run_usage_validation(spark: SparkSession, root: str, out_path: str) -> dict[str, DataFrame]:
+    """Write the failing usage records to ``quarantine``, and their number per meter and reason to ``counts``."""
+    stored = store_tables({"quarantine": _failing_records(spark, root)}, out_path)
+    counts = stored["quarantine"].groupBy("meter", "reason").agg(F.count("*").alias("records"))
+    return stored | store_tables({"counts": counts}, out_path)
+
+
+def usage_records_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Usage records failing a check against subscriber data, with the reason, as written to quarantine."""
+    return run_usage_validation(spark, root, fresh_dir(spark, "usage_validation"))["quarantine"]
 
 
 def run_subscriber_billing(spark: SparkSession, root: str, out_path: str) -> dict[str, DataFrame]:
     """Check the inputs, write the monthly bill table and derive the plan reports from it.
 
-    Returns the input checks and the two plan reports, all computed from the
-    written table so the bill is metered once.
+    Everything is written below ``out_path``: ``checks``, ``bills`` and the two
+    plan reports, which read the stored bills, so usage is metered once.
     """
     subscribers = read_table(spark, root, "subscribers")
-    bills = _bills(spark, root)
-    bills.write.mode("overwrite").parquet(out_path)
-    stored = spark.read.parquet(out_path)
-    return {
-        "subscriber_nulls": null_profile(subscribers),
-        "multi_plan_subscribers": B.multi_valued_keys(subscribers, "user_id", "tariff"),
-        "usage_rule_violations": B.zero_usage_rules(_records(spark, root), {"minutes": "calls", "mb": "mb"}),
-        "bills": stored.select("user_id", "month", "tariff", "minutes", "mb", "messages", "cost"),
-        "plan_average_spend": B.plan_average_spend(stored, subscribers),
-        "plan_overpayment": B.plan_overpayment(stored, subscribers),
-    }
+    stored = store_tables({"checks": subscriber_billing_checks(spark, root), "bills": _bills(spark, root)}, out_path)
+    return stored | store_tables({"plan_average_spend": B.plan_average_spend(stored["bills"], subscribers),
+                                  "plan_overpayment": B.plan_overpayment(stored["bills"], subscribers)}, out_path)
+
+
+def subscriber_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bill per subscriber-month with usage: usage, plan and total cost."""
+    bills = run_subscriber_billing(spark, root, fresh_dir(spark, "billing"))["bills"]
+    return bills.select("user_id", "month", "tariff", "minutes", "mb", "messages", "cost")

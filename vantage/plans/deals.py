@@ -16,7 +16,7 @@ from vantage.functions.text import iso_date, normalize_text
 from vantage.operators import deals as D
 from vantage.operators import quality as Q
 from vantage.operators.metrics import report_rows
-from vantage.session import fresh_dir, materialize
+from vantage.session import fresh_dir, materialize, store_tables
 from vantage.sources.tables import read_table
 
 COMPANY_COLUMNS = ["name", "category_code", "status", "founded_at", "closed_at", "domain", "network_username",
@@ -51,15 +51,12 @@ def run_company_preparation(spark: SparkSession, root: str, out_path: str) -> di
     raw = read_table(spark, root, "company_rounds")
     company = F.coalesce("company_id", "company_id_incomplete")
     rows = clean_columns(raw).withColumn("company_id", company)
-    tables = {
+    return store_tables({
         "companies": D.merge_entities(rows, "company_id", COMPANY_COLUMNS),
         "rounds": D.merge_entities(rows, "funding_round_id", ROUND_COLUMNS),
         "set_aside": raw.where(company.isNull()),
         "unreadable_dates": D.unreadable_dates(raw, [c for c in DATES if c in raw.columns]),
-    }
-    for name, table in tables.items():
-        table.write.parquet(f"{out_path}/{name}")
-    return {name: spark.read.parquet(f"{out_path}/{name}") for name in tables}
+    }, out_path)
 
 
 def startup_company_preparation(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from vantage.operators import experiments as X
 from vantage.operators import quality as Q
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles
 from vantage.operators.sequence import furthest_stage
-from vantage.session import fresh_dir, materialize
+from vantage.session import fresh_dir, materialize, store_tables
 from vantage.sources.tables import read_table
 
 # Product events of the shop; anything else (campaign markers) is dropped.
@@ -96,11 +96,10 @@ def run_experiment_roster(spark: SparkSession, root: str, out_path: str) -> dict
         "roster": users.where("reason IS NULL").select("user_id", F.col("experiments")[0].alias("ab_test"), "group", "device"),
         "excluded": users.where("reason IS NOT NULL").select("user_id", F.col("experiments").alias("ab_tests"), "reason"),
     }
-    for name, table in tables.items():
-        table.write.parquet(f"{out_path}/{name}")
+    stored = store_tables(tables, out_path)
     per_test = users.select(F.explode("experiments").alias("ab_test"), "reason").groupBy("ab_test").agg(
         F.count_if(F.col("reason").isNull()).alias("kept"), F.count_if(F.col("reason").isNotNull()).alias("excluded"))
-    return {**{name: spark.read.parquet(f"{out_path}/{name}") for name in tables}, "per_test": per_test}
+    return {**stored, "per_test": per_test}
 
 
 def experiment_roster(spark: SparkSession, root: str) -> DataFrame:
@@ -171,8 +170,7 @@ def _arm_counts(df: DataFrame, by: list[str]) -> DataFrame:
 COLUMNS = ["users_a", "users_b", "buyers_a", "buyers_b", "rate_a", "rate_b", "z", "p_value", "reject"]
 
 
-def conversion_experiment_readout(spark: SparkSession, root: str) -> DataFrame:
-    """Seven-day purchase conversion per arm with a one-sided pooled z-test (A below B)."""
+def _conversion_readout(spark: SparkSession, root: str) -> DataFrame:
     _, flagged = _readout_inputs(spark, root)
     return X.proportion_test(_arm_counts(flagged, []), ALPHA, "less").select(*COLUMNS)
 
@@ -187,12 +185,16 @@ def segmented_conversion_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_test_power(spark: SparkSession, root: str) -> DataFrame:
     """Achieved power of the shop conversion test at the observed rates and arm sizes."""
-    readout = conversion_experiment_readout(spark, root)
+    readout = _conversion_readout(spark, root)
     return X.achieved_power(readout, ALPHA).select("users_a", "users_b", "rate_a", "rate_b", "effect_h", "power")
 
 
-def run_conversion_experiment(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The readout together with the validation reports it depends on."""
-    return {"periods": experiment_periods(spark, root), "arm_balance": arm_balance(spark, root),
-            "overlap": participant_overlap(spark, root), "readout": conversion_experiment_readout(spark, root),
-            "by_device": segmented_conversion_tests(spark, root)}
+def run_conversion_experiment(spark: SparkSession, root: str, out_path: str) -> dict[str, DataFrame]:
+    """Write the readout and the checks it depends on: test periods, arm balance and overlaps."""
+    return store_tables({"periods": experiment_periods(spark, root), "arm_balance": arm_balance(spark, root),
+                         "overlap": participant_overlap(spark, root), "readout": _conversion_readout(spark, root)}, out_path)
+
+
+def conversion_experiment_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day purchase conversion per arm with a one-sided pooled z-test (A below B), stored beside its checks."""
+    return run_conversion_experiment(spark, root, fresh_dir(spark, "conversion_experiment"))["readout"]

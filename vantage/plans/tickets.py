@@ -23,7 +23,7 @@ from vantage.operators.joins import join_group_stats
 from vantage.operators.metrics import report_rows, top_k
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles, mann_whitney
 from vantage.operators.sequence import previous_in_order
-from vantage.session import fresh_dir, materialize
+from vantage.session import fresh_dir, materialize, store_tables
 from vantage.sources.tables import read_table
 
 CURRENCIES = ["rub", "kzt"]
@@ -84,11 +84,6 @@ def prepared_orders(spark: SparkSession, root: str) -> DataFrame:
     return enriched.select(*PREPARED_COLUMNS)
 
 
-def ticket_orders_preparation(spark: SparkSession, root: str) -> DataFrame:
-    """The prepared ticket order table."""
-    return prepared_orders(spark, root)
-
-
 def cleaning_row_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept after each preparation step.
 
@@ -118,9 +113,13 @@ def cleaning_row_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ticket_preparation(spark: SparkSession, root: str, out_path: str) -> dict[str, DataFrame]:
-    """Write the prepared order table; return it (as stored) and the row audit."""
-    prepared_orders(spark, root).write.mode("overwrite").parquet(out_path)
-    return {"prepared": spark.read.parquet(out_path), "row_audit": cleaning_row_audit(spark, root)}
+    """Write the prepared order table and the rows removed by each cleaning step below ``out_path``."""
+    return store_tables({"prepared": prepared_orders(spark, root), "row_audit": cleaning_row_audit(spark, root)}, out_path)
+
+
+def ticket_orders_preparation(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared ticket order table, written together with its row audit."""
+    return run_ticket_preparation(spark, root, fresh_dir(spark, "ticket_orders"))["prepared"]
 
 
 # ---------------------------------------------------------------- reports over prepared orders

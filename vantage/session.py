@@ -95,3 +95,10 @@ def materialize(df: DataFrame, job: str = "stored") -> DataFrame:
     path = fresh_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def store_tables(tables: dict[str, DataFrame], out_path: str) -> dict[str, DataFrame]:
+    """Write each table to a new folder of its name below ``out_path``; return them as stored."""
+    for name, table in tables.items():
+        table.write.parquet(f"{out_path}/{name}")
+    return {name: table.sparkSession.read.schema(table.schema).parquet(f"{out_path}/{name}") for name, table in tables.items()}
