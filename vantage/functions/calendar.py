@@ -25,10 +25,6 @@ def weekday_index(day: Column) -> Column:
     return F.weekday(day)
 
 
-def weekday_label(day: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_LABELS]), F.weekday(day) + 1)
-
-
 def month_name(month: Column) -> Column:
     """Full English month name of a month number (locale independent)."""
     return F.element_at(F.array(*[F.lit(x) for x in MONTH_NAMES]), month)

@@ -17,15 +17,6 @@ from vantage.operators.joins import join_group_stats
 from vantage.operators.quantiles import discrete_limits, linear_quantiles
 
 
-def drop_null_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(subset))
-
-
-def dedup_exact(df: DataFrame) -> DataFrame:
-    """One copy of each identical row (nulls compare equal)."""
-    return df.dropDuplicates()
-
-
 def dedup_keep_smallest(df: DataFrame, id_col: str) -> DataFrame:
     """Among rows equal in every column except ``id_col``, keep the smallest id.
 
@@ -127,10 +118,3 @@ def calendar_features(df: DataFrame, day: str) -> DataFrame:
     """Month number and season of ``day``."""
     return (df.withColumn("month", F.month(day))
             .withColumn("season", season_of_month(F.col("month"))))
-
-
-def drop_heavy_entities(df: DataFrame, key: str, q: float = 0.99) -> DataFrame:
-    """Keys whose row count exceeds the interpolated ``q`` quantile of per-key counts."""
-    counts = df.groupBy(key).agg(F.count("*").alias("events"))
-    cutoff = linear_quantiles(counts, "events", [q], (), ["_cut"], method="counts").select("_cut").scalar()
-    return counts.where(F.col("events") > cutoff).select(key)

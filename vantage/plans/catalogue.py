@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vantage.functions.text import normalize_text, snake_case_columns, strip_text
 from vantage.operators.cleaning import impute_group_mean
-from vantage.operators.metrics import report_rows
 from vantage.sources.tables import read_table
 
 # Rating outside the ESRB scale, replaced by the missing-rating marker.
@@ -75,17 +74,6 @@ def catalogue_preparation(spark: SparkSession, raw: DataFrame, out_path: str) ->
     return spark.read.parquet(out_path)
 
 
-def catalogue_summary(cleaned: DataFrame, k: int = 7) -> DataFrame:
-    """Games per score band and the ``k`` platforms with most games, as long rows."""
-    from vantage.operators.metrics import top_k
-    user = cleaned.groupBy("user_score_group").agg(F.count("*").alias("games"))
-    critic = cleaned.groupBy("critic_score_group").agg(F.count("*").alias("games"))
-    platforms = top_k(cleaned.groupBy("platform").agg(F.count("*").alias("games")), "games", ["platform"], k)
-    return (report_rows(user, "user_score_groups", ["user_score_group"], ["games"])
-            .unionByName(report_rows(critic, "critic_score_groups", ["critic_score_group"], ["games"]))
-            .unionByName(report_rows(platforms, "top_platforms", ["rank", "platform"], ["games"])))
-
-
 def game_platform_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The seven platforms with most games of 2000 to 2013, and how many of these were rated, and rated highly."""
     cleaned, _ = prepare_catalogue(read_table(spark, root, "game_catalogue"))
