@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # English month names, January first.
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December"]
-# Short weekday labels, Monday first (weekday index 0).
-WEEKDAY_LABELS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 
 def season_of_month(month: Column) -> Column:
