@@ -14,10 +14,10 @@ QUERIES = {
         "daily_active_users", "daily_conversion", "monthly_order_value", "top_restaurants_by_ltv",
         "top_dishes_of_top_restaurants", "retention_curve", "cohort_retention", "delivery_log_validation",
         "null_profile", "daily_active_users_by_city",
-        "dishes_ordered_together")},
+        "dishes_ordered_together", "restaurant_recommendations")},
     **{n: getattr(shop_experiment, n) for n in (
         "experiment_periods", "arm_balance", "participant_overlap", "null_share_by_event", "experiment_roster",
-        "shop_arm_funnel")},
+        "shop_arm_funnel", "shop_visits")},
     **{n: getattr(app_experiment, n) for n in (
         "arm_overlap", "covariate_balance", "daily_session_success_rate", "daily_registered_share",
         "most_active_user_sessions", "impute_page_counter_mean", "sample_size_plan", "experiment_duration")},
@@ -32,6 +32,7 @@ QUERIES = {
         "payer_share", "purchase_amount_summary", "payer_purchase_activity", "item_popularity",
         "segment_purchase_funnel", "purchase_frequency_tiers")},
     **{n: getattr(deals, n) for n in (
-        "education_gap_by_company_size", "yearly_round_sizes", "startup_company_preparation", "category_acquisition_prices")},
+        "education_gap_by_company_size", "yearly_round_sizes", "startup_company_preparation", "category_acquisition_prices",
+        "company_ultimate_owners")},
     **{n: getattr(listings, n) for n in ("listing_duration_segments", "listing_seasonality", "listing_outlier_trim")},
 }

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.session import materialize
@@ -75,3 +75,41 @@ def furthest_stage(events: DataFrame, key: str, ts: str, stage: str, stages: int
     ends = found.groupBy("key", "slice").agg(F.array(*[passed(s) for s in range(stages + 1)]).alias("ends"))
     chain = F.array_sort(F.collect_list(F.struct("slice", "ends")))
     return ends.groupBy(F.col("key").alias(key)).agg(F.aggregate(chain, F.lit(0), lambda at, part: part["ends"][at]).alias("stage"))
+
+
+def visits(events: DataFrame, key: str, ts: str, pause: str, counts: dict[str, Column], slices: int | None = None) -> DataFrame:
+    """Runs of a key's events in which none comes more than ``pause`` (``"30 minutes"``) after the one before.
+
+    Returns ``key, visit_start, visit_end, events`` and, for each of ``counts``,
+    the number of events for which its condition holds.  Rows equal in every
+    column count once.
+
+    The log is cut into equal slices in order of key and time, and visits are
+    found in each.  Only a slice's first and last visit can go on in another
+    slice, so these few are put together at the end; a key with a large share
+    of all events or a visit of any length is spread over many tasks.
+    """
+    n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [key, ts, *[c for c in events.columns if c not in (key, ts)]]
+    ordered = Window.partitionBy("_slice").orderBy(*order)
+    before = F.lag(F.struct(*order)).over(ordered)
+    sliced = (events.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+              .withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.struct(*order))))
+    begins = ~F.col(f"_before.{key}").eqNullSafe(F.col(key)) | (F.col(ts) > F.col(f"_before.{ts}") + F.expr(f"INTERVAL {pause}"))
+    numbered = sliced.withColumn("_visit", F.sum(F.coalesce(begins, F.lit(True)).cast("int")).over(ordered))
+    totals = ["events", *counts]
+    found = numbered.groupBy("_slice", "_visit", key).agg(
+        F.min(ts).alias("visit_start"), F.max(ts).alias("visit_end"), F.count("*").alias("events"),
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()])
+    found = materialize(found.withColumn("_last", F.max("_visit").over(Window.partitionBy("_slice"))), "visits")
+
+    at_edge = (F.col("_visit") == 1) | (F.col("_visit") == F.col("_last"))
+    # At most two rows per slice, so one task can put them in order.
+    in_order = Window.orderBy(key, "visit_start", "visit_end", "_slice")
+    goes_on = F.lag(key).over(in_order).eqNullSafe(F.col(key)) & (
+        F.col("visit_start") <= F.lag("visit_end").over(in_order) + F.expr(f"INTERVAL {pause}"))
+    edges = (found.where(at_edge).withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+             .withColumn("_visit", F.sum("_new").over(in_order)).groupBy("_visit", key)
+             .agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), *[F.sum(c).alias(c) for c in totals]))
+    columns = [key, "visit_start", "visit_end", *totals]
+    return found.where(~at_edge).select(*columns).unionByName(edges.select(*columns))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from vantage.functions.text import iso_date, normalize_text
 from vantage.operators import deals as D
 from vantage.operators import quality as Q
+from vantage.operators.forecast import outcome_probability
 from vantage.operators.metrics import report_rows
+from vantage.operators.ownership import ultimate_owners
 from vantage.session import fresh_dir, materialize, store_tables
 from vantage.sources.tables import read_table
 
@@ -144,3 +146,39 @@ def deal_analysis(spark: SparkSession, root: str) -> DataFrame:
                     ["companies", "mean", "median", "max"]),
     ]
     return reduce(DataFrame.unionByName, reports)
+
+
+def company_ultimate_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Who owns each acquired company directly, and who in the end, through chains of acquisitions.
+
+    The latest acquisition of a company names its owner: missing and unreadable
+    dates come first, and of equal dates the larger id is later.  Purchases of
+    a company by itself don't count.
+    """
+    deals = read_table(spark, root, "acquisitions").where(F.col("acquiring_company_id") != F.col("acquired_company_id"))
+    latest = F.max_by("acquiring_company_id", F.struct(iso_date("acquired_at"), "id"))
+    return ultimate_owners(deals.groupBy(F.col("acquired_company_id").alias("company_id")).agg(latest.alias("owner_id")))
+
+
+def acquisition_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The estimated probability that a company gets acquired, from its profile and funding rounds.
+
+    Neither a company's own status nor its closing date enters its score.
+    """
+    tables = run_company_preparation(spark, root, fresh_dir(spark, "startups"))
+    funding = tables["rounds"].groupBy("company_id").agg(
+        F.count("*").alias("rounds"), F.max("participants").alias("participants"), F.max("pre_money_valuation").alias("valuation"))
+    upto = lambda column, most: F.least(F.greatest(F.coalesce(column, F.lit(0)), F.lit(0)), F.lit(most))
+    profile = {
+        "funded": F.col("rounds").isNotNull(),
+        "rounds": upto(F.col("rounds"), 5),
+        "raised_digits": F.length(upto(F.col("funding_total"), 10**12).cast("string")),
+        "investors": F.ceil(upto(F.col("participants"), 12) / 4),
+        "valued": upto(F.col("valuation"), 1),
+        "invests": upto(F.col("investment_rounds"), 1),
+        "founding_known": F.col("founded_at").isNotNull(),
+        "has_domain": F.col("domain").isNotNull(),
+    }
+    companies = tables["companies"].join(funding, "company_id", "left").select(
+        "company_id", (F.col("status") == "acquired").alias("acquired"), *[value.alias(name) for name, value in profile.items()])
+    return outcome_probability(companies, "company_id", "acquired", list(profile))

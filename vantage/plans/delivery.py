@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vantage.operators import metrics as M
 from vantage.operators.quality import null_profile as _null_profile
+from vantage.operators.recommend import recommend_by_shared_customers
 from vantage.session import materialize
 from vantage.sources.tables import read_table
 
@@ -128,3 +129,8 @@ def dishes_ordered_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of a restaurant's dishes that share orders, with how much more often than by chance."""
     lines = _log(spark, root).where(F.col("event") == "order")
     return M.bought_together(lines, "rest_id", "order_id", "object_id").withColumnsRenamed({"item_a": "dish_a", "item_b": "dish_b"})
+
+
+def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five restaurants per customer in their cities that they haven't tried, by where customers of the same restaurants order."""
+    return recommend_by_shared_customers(_log(spark, root).where(_order()), "user_id", "rest_id", "city_id")

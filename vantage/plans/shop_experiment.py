@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vantage.operators import experiments as X
 from vantage.operators import quality as Q
 from vantage.operators.quantiles import approx_quantiles, linear_quantiles
-from vantage.operators.sequence import furthest_stage
+from vantage.operators.sequence import furthest_stage, visits
 from vantage.session import fresh_dir, materialize, store_tables
 from vantage.sources.tables import read_table
 
@@ -198,3 +198,12 @@ def run_conversion_experiment(spark: SparkSession, root: str, out_path: str) ->
 def conversion_experiment_readout(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day purchase conversion per arm with a one-sided pooled z-test (A below B), stored beside its checks."""
     return run_conversion_experiment(spark, root, fresh_dir(spark, "conversion_experiment"))["readout"]
+
+
+def shop_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of every user, a new one after more than 30 minutes without an event: time on site, depth and purchases."""
+    events = _events(spark, root).where(F.col("event_name").isin(PRODUCT_EVENTS))
+    named = {"product_pages": "product_page", "cart_additions": "product_cart", "purchases": "purchase"}
+    found = visits(events, "user_id", "event_dt", "30 minutes", {column: F.col("event_name") == name for column, name in named.items()})
+    seconds = F.timestamp_diff("MICROSECOND", F.col("visit_start"), F.col("visit_end")) / 1e6
+    return found.select("user_id", "visit_start", "visit_end", seconds.alias("seconds"), "events", *named)
