@@ -26,6 +26,8 @@ from vantage.session import materialize
 
 #: Documents that one message to the owners covers at most.
 MESSAGE_ROWS = 1 << 16
+#: Documents per owner, which holds 8 bytes for each at once.
+OWNER_ROWS = 1 << 22
 
 
 def normalise(text: bytes) -> bytes:
@@ -125,10 +127,11 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", o
     the smallest key as well, each is marked as kept.  A null key never stays
     while its text has another one.  Other columns are ignored.
 
-    ``owners`` defaults to the session's number of shuffle partitions.
+    ``owners`` defaults to the session's number of shuffle partitions, or more
+    where an owner would get more than 4 million hashes.
     """
     spark = docs.sparkSession
-    owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = owners or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // OWNER_ROWS))
     span = -(-(1 << 64) // owners)
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
