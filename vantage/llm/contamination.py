@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vantage.llm.words import PUNCTUATION, SPACES, bounded_slices, hash_shingles, hash_words
+from vantage.session import materialize
 
 WORDS_PER_SHINGLE, LEAST_SIMILARITY = 5, 0.8
 #: At a similarity of 0.8 fingerprints differ in 10 bits on average, with a standard deviation of 3.
@@ -147,6 +148,7 @@ def find_items(texts: pa.Array, index: dict[int, Items], known: Known) -> Iterat
 
 
 def _search(docs: DataFrame, items: pd.DataFrame, kinds: tuple[str, str]) -> DataFrame:
+    """The matches of these items, stored, so that the next ones can take their place in memory."""
     texts, ids = pa.array(items["text"], pa.string()), pa.array(items["id"])
     shared = docs.sparkSession.sparkContext.broadcast((texts, ids))
 
@@ -161,7 +163,9 @@ def _search(docs: DataFrame, items: pd.DataFrame, kinds: tuple[str, str]) -> Dat
                     [batch["key"].take(pa.array(text)), ids.take(pa.array(item)), pa.array(alike), pa.array(first, pa.int64()), pa.array(words, pa.int64())],
                     ["key", "item", "similarity", "first_word", "n_words"])
 
-    return docs.mapInArrow(run, f"key {kinds[0]}, item {kinds[1]}, similarity double, first_word long, n_words long")
+    matches = materialize(docs.mapInArrow(run, f"key {kinds[0]}, item {kinds[1]}, similarity double, first_word long, n_words long"), "leaks")
+    shared.destroy()
+    return matches
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
