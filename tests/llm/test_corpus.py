@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -143,3 +144,24 @@ def test_archives_round_trip_and_repeat_exactly(spark):
         contents.append({f: store.open_input_file(f"{root}/{f}").read() for f in (r.file for r in manifest.collect())})
     assert contents[0] == contents[1]
     assert warc.write_archives(frame.limit(0), fresh_dir(spark, "archives")).count() == 0
+
+
+def test_archives_are_cut_by_bytes(spark):
+    """Neighbouring large pages, made up for the test, go to different shards, and a shard's files end by compressed size."""
+    noise = random.Random(6)
+    rows = [(i, "u", "".join(noise.choices("abcdefgh", k=20_000 if i < 40 else 10))) for i in range(2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = fresh_dir(spark, "archives")
+    files = warc.write_archives(pages, folder, shard_bytes=100_000, file_bytes=20_000).collect()
+    shards = Counter(f.file.split("-")[1] for f in files)
+    assert len(shards) >= 8 and max(shards.values()) > 1
+    assert max(f.bytes for f in files) < 20_000 + 10_000
+    assert sum(f.records for f in files) == 2000
+
+
+def test_benchmark_in_several_passes(spark):
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(12))) for i in range(9)]
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in items], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.leaked_items(docs, benchmark, items_per_pass=2).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(9)]

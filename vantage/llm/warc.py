@@ -22,8 +22,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vantage.session import materialize
+
 #: Payload bytes of a shard, and compressed bytes after which a file ends.
-SHARD_BYTES, FILE_BYTES = 128 << 20, 1 << 30
+SHARD_BYTES, FILE_BYTES = 64 << 20, 1 << 30
+#: Very large collections get larger shards instead of more, each of several files.
+MOST_SHARDS = 1 << 14
 #: Smaller payloads are stored again rather than referred to.
 LEAST_REVISIT = 100
 #: Keys looked at to place the shards' borders.
@@ -94,6 +98,30 @@ def _renamer(folder: str):
     return rename
 
 
+def _interval(borders: np.ndarray):
+    """Function that numbers the intervals between sorted keys; a border starts its interval."""
+
+    @F.pandas_udf("int")
+    def number(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, values.to_numpy(), side="right").astype(np.int32))
+
+    return number
+
+
+def _shard_borders(slim: DataFrame, total: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that cut the payloads into about equal sums of bytes, and the keys that they were chosen from."""
+    known = slim.where(F.col("key").isNotNull())
+    every = max(1, known.count() // BORDER_KEYS)
+    picked = known.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).select("key").distinct().toPandas()["key"]
+    keys = np.sort(picked.to_numpy())
+    if shards == 1 or not len(keys):
+        return keys[:0], keys
+    sizes = known.groupBy(_interval(keys)("key").alias("at")).agg(F.sum("size").alias("size")).toPandas()
+    before = np.cumsum(np.bincount(sizes["at"], sizes["size"], len(keys) + 1))[:-1]
+    cuts = np.searchsorted(before, total * np.arange(1, shards) / shards)
+    return keys[np.unique(cuts[cuts < len(keys)])], keys
+
+
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html",
                    date: str = "1970-01-01T00:00:00Z", shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write one record per row into ``folder`` and return the manifest: ``file, records, bytes``.
@@ -107,28 +135,21 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     spark = pages.sparkSession
     rows = pages.select(pages[key].alias("key"), pages[url].alias("url"), F.coalesce(pages[html].cast("binary"), F.lit(b"")).alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256))
-    slim = rows.select("key", "digest", F.octet_length("html").alias("size"))
+    slim = materialize(rows.select("key", "digest", F.octet_length("html").alias("size")), "page_sizes")
     firsts = (slim.where(F.col("size") >= LEAST_REVISIT).groupBy("digest")
               .agg(F.min("key").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     refers = slim.join(firsts, "digest").where("key > refers_to or key is null and refers_to is not null").select("key", "digest", "refers_to").distinct()
 
-    total, count = slim.agg(F.sum("size"), F.count("key")).first()
-    shards = max(1, -(-(total or 0) // shard_bytes))
-    every = max(1, (count or 0) // BORDER_KEYS)
-    picked = slim.where(F.col("key").isNotNull() & (F.pmod(F.xxhash64("key"), F.lit(every)) == 0)).select("key").distinct().toPandas()["key"]
-    keys = np.sort(picked.to_numpy())
-    borders = keys[[len(keys) * i // shards for i in range(1, shards)]] if len(keys) else keys
-
-    @F.pandas_udf("int")
-    def shard_of(values: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(borders, values.to_numpy(), side="right").astype(np.int32))
+    total = slim.agg(F.sum("size")).first()[0] or 0
+    shards = min(max(1, -(-total // shard_bytes)), MOST_SHARDS)
+    borders, keys = _shard_borders(slim, total, shards)
 
     none = F.lit(None)
     stream = rows.select("key", "digest", F.lit(1).alias("turn"), "url", "html", none.cast(rows.schema["key"].dataType).alias("refers_to"))
     stream = stream.unionByName(refers.withColumns({"turn": F.lit(0), "url": none.cast("string"), "html": none.cast("binary")}))
     # The function never sees a null key, which would turn whole numbers into floats.
     any_key = F.coalesce("key", F.lit(keys[0].item() if len(keys) and hasattr(keys[0], "item") else keys[0] if len(keys) else 0))
-    shard = F.when(F.col("key").isNull(), F.pmod(F.crc32("digest"), F.lit(shards)).cast("int")).otherwise(shard_of(any_key))
+    shard = F.when(F.col("key").isNull(), F.pmod(F.crc32("digest"), F.lit(shards)).cast("int")).otherwise(_interval(borders)(any_key))
     ordered = (stream.withColumn("shard", shard).repartitionById(shards, "shard")
                .sortWithinPartitions("shard", "key", "digest", "turn", "url"))
     store, root = open_folder(folder)
