@@ -4,7 +4,9 @@ import math
 import random
 import struct
 
-from vantage.operators.quantiles import discrete_limits, ordered_bits
+import pytest
+
+from vantage.operators.quantiles import discrete_limits, narrowed_limits, ordered_bits
 from vantage.plans.catalogue import prepare_catalogue, released_between
 
 
@@ -29,6 +31,17 @@ def test_limits_against_sorting(spark):
     frame = spark.createDataFrame(rows, "a double, b int, c double, d double")
     assert discrete_limits(frame, wanted).first().limits == expected
     assert discrete_limits(frame.limit(0), [("a", 0.5)]).first().limits == [None]
+    assert narrowed_limits(frame, wanted).first().limits == expected
+    # Brackets that hold a few values only.
+    assert discrete_limits(frame, wanted, accuracy=1_000_000).first().limits == expected
+
+
+def test_limits_of_many_rows_do_not_take_every_value_apart(spark, monkeypatch):
+    from vantage.operators import quantiles
+    monkeypatch.setattr(quantiles, "ordered_bits", lambda value: pytest.fail("all values are taken apart"))
+    frame = spark.range(300_000).selectExpr("(id * 7919) % 300000 / 8 AS a", "id % 11 AS b")
+    wanted = [("a", 0.99), ("a", 0.01), ("b", 0.99), ("b", 0.5)]
+    assert discrete_limits(frame, wanted).first().limits == [296_999 / 8, 2_999 / 8, 10.0, 5.0]
 
 
 def test_games_of_a_period(spark):
