@@ -3,7 +3,7 @@
 import pytest
 
 from tests.queries import QUERIES
-from vantage.plans import delivery, shop_experiment
+from vantage.plans import delivery, listings, shop_experiment
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -29,3 +29,23 @@ def test_null_share_by_event_reads_two_columns(spark, sf001):
     plan = _plan(shop_experiment.null_share_by_event(spark, sf001))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "ReadSchema: struct<event_name:string,details:string>" in scan
+
+
+def test_locality_ranking_joins_the_line_items_once(spark, tmp_path, monkeypatch):
+    tables = {
+        "lineitem": ("l_orderkey l_partkey l_quantity l_extendedprice l_linestatus l_shipdate",
+                     "SELECT id, 1L, 1d, 10d, 'F', DATE'1996-02-01' FROM range(300)"),
+        "orders": ("o_orderkey o_custkey o_orderdate", "SELECT id, id % 3, DATE'1996-01-01' FROM range(300)"),
+        "part": ("p_partkey p_size", "SELECT 1L, 5 UNION ALL SELECT 2L, 9"),
+        "customer": ("c_custkey c_nationkey", "SELECT id, CAST(id AS int) FROM range(3)"),
+        "nation": ("n_nationkey n_name n_regionkey", "SELECT CAST(id AS int), concat('n', id), 0 FROM range(3)"),
+        "region": ("r_regionkey r_name", "SELECT 0, 'r'"),
+    }
+    for name, (columns, rows) in tables.items():
+        spark.sql(rows).toDF(*columns.split()).write.parquet(f"{tmp_path}/{name}.parquet")
+    plans = []
+    store = listings.materialize
+    monkeypatch.setattr(listings, "materialize", lambda df, *job: plans.append(_plan(df)) or store(df, *job))
+    plans.append(_plan(listings.locality_ranking(spark, str(tmp_path))))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line and "l_orderkey" in line]
+    assert len(scans) == 1
